@@ -13,12 +13,8 @@ result as a batch DataFrame read back from the written output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
@@ -197,58 +193,25 @@ def high_value_stream(spark: SparkSession, lines_path: str, out_dir: str, high:
     return spark.read.schema(rows.schema).parquet(table)
 
 
-_DISTINCT_OUTPUT = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": name, "type": type_, "nullable": True, "metadata": {}}
-            for name, type_ in [
-                ("line_id", "long"), ("trans_id", "long"), ("cust_id", "long"),
-                ("total", "double"), ("num_items", "long"), ("description", "string"),
-            ]
-        ],
-    }
-)
-
-
 def distinct_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivers each distinct valid line text once, from its smallest line_id.
 
-    The state store keeps one flag per text seen; a text first seen in a batch
-    is emitted with the smallest line_id of that batch, which is its smallest
-    overall when the feed arrives in line_id order.
+    The state store keeps, per line text, the smallest ``struct(line_id, ...)``
+    seen so far (a built-in ``min`` over structs, so the work stays in the JVM
+    and partial aggregation collapses repeats before the shuffle). Each batch
+    writes the texts it touched; a text recurring in a later batch is written
+    again with the same values, and the result holds one row per text.
     """
-    output = _DISTINCT_OUTPUT
-
-    # Defined here so that it is shipped to Python workers by value.
-    def first_of_text(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per line text: its smallest line_id the first time the text is seen, later nothing."""
-        best = None
-        for frame in frames:
-            if state.exists or frame.empty:
-                continue
-            candidate = frame.loc[frame["line_id"].idxmin()]
-            if best is None or candidate["line_id"] < best["line_id"]:
-                best = candidate
-        if best is None:
-            return
-        state.update((True,))
-        yield pd.DataFrame({name: [best[name]] for name in output.names})
-
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
     _quarantine(spark, parsed, out_dir)
     firsts = (
         _valid(parsed)
-        .select("line", "line_id", *PURCHASE_FIELDS)
         .groupBy("line")
-        .applyInPandasWithState(
-            first_of_text, output, "seen boolean", "append", GroupStateTimeout.NoTimeout
-        )
+        .agg(F.min(F.struct("line_id", *PURCHASE_FIELDS)).alias("first"))
     )
-    table = f"{out_dir}/distinct_lines"
-    append_to_files(spark, firsts, table, _checkpoint(out_dir, "distinct_lines"))
-    return spark.read.schema(_DISTINCT_OUTPUT).parquet(table)
+    current = _running(spark, firsts, out_dir, "distinct_lines", ["line"])
+    return current.select(*[F.col(f"first.{c}").alias(c) for c in ["line_id", *PURCHASE_FIELDS]])
 
 
 def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
