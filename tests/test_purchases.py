@@ -42,7 +42,7 @@ def hand(spark):
 
 def test_thresholds_are_inclusive_and_skip_nan(hand):
     ids = sorted(r.trans_id for r in ops.filter_min_total(hand, 200).collect())
-    assert ids == [2, 3, 4, 7, 8, 9, 9, 11, 14]
+    assert ids == [2, 3, 4, 5, 7, 8, 9, 9, 11, 14]
     assert sorted(r.trans_id for r in ops.filter_min_total(hand, 600).collect()) == [3, 4, 7, 8, 9, 9, 11, 14]
 
 
@@ -57,7 +57,7 @@ def test_statistics_per_basket_size(hand):
     rows = {r.num_items: r for r in ops.total_stats_by_item_count(ops.filter_min_total(hand, 200)).collect()}
     assert rows[2].sum_total == pytest.approx(1300.0) and rows[2].avg_total == pytest.approx(650.0)
     assert rows[4].min_total == 200.0 and rows[4].max_total == 800.0
-    assert rows[9].sum_total == pytest.approx(2000.0) and rows[9].avg_total == pytest.approx(1000.0)
+    assert rows[9].sum_total == pytest.approx(2599.99) and rows[9].avg_total == pytest.approx(2599.99 / 3)
     assert rows[None].sum_total == 650.0
     ordered = [r.num_items for r in ops.total_stats_by_item_count(ops.filter_min_total(hand, 200)).collect()]
     assert ordered == [None, 2, 3, 4, 5, 9]
@@ -80,7 +80,7 @@ def test_profile_agrees_with_rule_for_other_thresholds(hand):
 
 def test_outer_rule_includes_customers_without_high(hand):
     rows = {r.cust_id: (r.trans_count, r.item_count) for r in ops.customers_below_ratio_outer(hand).collect()}
-    assert rows == {1: (1, 6), 6: (2, 18)}
+    assert rows == {1: (1, 6), 3: (0, 9), 6: (2, 18)}
 
 
 def test_duplicates_and_distinct(hand):

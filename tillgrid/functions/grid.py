@@ -47,10 +47,16 @@ class Grid:
         """Largest y inside the grid."""
         return self.y_min + self.n_rows * self.cell_size - 1
 
+    def inside(self, x: Column, y: Column) -> Column:
+        """Filter condition for points inside the grid; NULL when a coordinate is NULL.
+
+        Plain range comparisons, so a Parquet scan can use them to skip row groups.
+        """
+        return x.between(self.x_min, self.x_max) & y.between(self.y_min, self.y_max)
+
     def contains(self, x: Column, y: Column) -> Column:
         """True when both coordinates are non-NULL and inside the grid (never NULL)."""
-        inside = x.between(self.x_min, self.x_max) & y.between(self.y_min, self.y_max)
-        return F.coalesce(inside, F.lit(False))
+        return F.coalesce(self.inside(x, y), F.lit(False))
 
     def col_of(self, x: Column) -> Column:
         """Column index of an x coordinate (negative or too large outside the grid)."""

@@ -44,7 +44,7 @@ def assign_cells(points: DataFrame, grid: Grid = DEFAULT_GRID, on_error: str = "
     x, y = F.col("x"), F.col("y")
     inside = grid.contains(x, y)
     if on_error == "drop":
-        kept = points.where(inside)
+        kept = points.where(grid.inside(x, y))
     elif on_error == "fail":
         failure = F.raise_error(
             F.concat(F.lit("point outside the grid: "), F.coalesce(x.cast("string"), F.lit("NULL")),

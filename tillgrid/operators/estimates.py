@@ -25,7 +25,7 @@ def approx_distinct_customers(tx: DataFrame, low: float = LOW, rsd: float = 0.01
 
 def approx_distinct_points(points: DataFrame, grid: Grid = DEFAULT_GRID, rsd: float = 0.01) -> DataFrame:
     """One row: estimated number of distinct in-grid (x, y) positions."""
-    inside = points.where(grid.contains(F.col("x"), F.col("y")))
+    inside = points.where(grid.inside(F.col("x"), F.col("y")))
     return inside.agg(
         F.approx_count_distinct(F.struct("x", "y"), rsd).cast("double").alias("distinct_points")
     )

@@ -30,9 +30,13 @@ PURCHASE_FIELDS = ["trans_id", "cust_id", "total", "num_items", "description"]
 
 
 def passes(t: float, total: str | Column = "total") -> Column:
-    """True when the total is at least ``t``; false for NULL and NaN totals."""
+    """True when the total is at least ``t``; false for NaN and NULL (unknown) for NULL totals.
+
+    Filters and conditional aggregates treat NULL as not passing. The plain
+    comparison is kept outermost so Parquet scans can use it to skip row groups.
+    """
     total = F.col(total) if isinstance(total, str) else total
-    return F.coalesce((total >= F.lit(t)) & ~F.isnan(total), F.lit(False))
+    return (total >= F.lit(t)) & ~F.isnan(total)
 
 
 def filter_min_total(tx: DataFrame, min_total: float = LOW) -> DataFrame:
