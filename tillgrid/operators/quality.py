@@ -20,20 +20,26 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
 def duplicate_transactions(tx: DataFrame) -> DataFrame:
     """Per trans_id on two or more rows: rows, versions (distinct rows) and customers.
 
-    Two aggregation levels instead of ``count(DISTINCT ...)``: rows are first
-    grouped by all five columns, which collapses exact repeats before the
-    shuffle and spreads a heavily reused id over its versions; the per-id
-    totals then come from that much smaller table.
+    Three steps keep wide rows out of most of the work. The ids occurring more
+    than once come from an aggregate over trans_id alone (eight bytes per row
+    reach the shuffle). Only rows with such an id are kept, by a left semi join
+    that adaptive execution broadcasts when the measured id set is small and
+    runs as a shuffle join otherwise. Those rows are grouped by all five
+    columns, which collapses exact repeats before the shuffle, and the per-id
+    totals come from that much smaller table.
     """
-    versions = tx.groupBy(*PURCHASE_FIELDS).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        versions.groupBy("trans_id")
-        .agg(
-            F.sum("_rows").alias("rows"),
-            F.count(F.lit(1)).alias("versions"),
-            F.count_distinct("cust_id").alias("customers"),
-        )
-        .where(F.col("rows") >= 2)
+    repeated = (
+        tx.groupBy("trans_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("trans_id")
+    )
+    candidates = tx.select(*PURCHASE_FIELDS).join(repeated, "trans_id", "left_semi")
+    versions = candidates.groupBy(*PURCHASE_FIELDS).agg(F.count(F.lit(1)).alias("_rows"))
+    return versions.groupBy("trans_id").agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct("cust_id").alias("customers"),
     )
 
 

@@ -27,9 +27,10 @@ def linked_pairs(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 def connected_regions(cells: DataFrame, grid: Grid = DEFAULT_GRID, max_rounds: int = 1000) -> DataFrame:
     """cell_id, region_id (smallest cell_id of its region), region_cells for each cell of ``cells``."""
-    ids = cells.select("cell_id").distinct()
+    # the input is computed once; links and labels start from the checkpointed ids
+    ids = cells.select("cell_id").distinct().checkpoint()
     links = linked_pairs(ids, grid).checkpoint()
-    labels = ids.select("cell_id", F.col("cell_id").alias("label")).checkpoint()
+    labels = ids.select("cell_id", F.col("cell_id").alias("label"))
     for _ in range(max_rounds):
         offered = (
             links.join(labels.select(F.col("cell_id").alias("other_id"), F.col("label").alias("_l")), "other_id")

@@ -27,9 +27,17 @@ from tillgrid.functions.parsing import finite_decimal, whole_number
 _FIELDS = "_fields"
 
 
-def _split_fields(lines: DataFrame, line_col: str) -> DataFrame:
-    # limit -1 keeps trailing empty fields, so "1,2,3.5,4," has an empty description
-    return lines.withColumn(_FIELDS, F.split(F.col(line_col), ",", -1))
+def _parsed_once(lines: DataFrame, line_col: str, parsed: list[Column]) -> DataFrame:
+    """Adds the ``parsed`` columns, computed from the split fields exactly once per line.
+
+    The line is split in a projection and the fields are parsed inside a
+    one-row ``inline`` generator. Catalyst does not push filters on generated
+    columns below a generator, so later filters (validity, grid bounds) test
+    the parsed values instead of re-running the split and the regular
+    expressions once per reference.
+    """
+    split = lines.select("*", F.split(F.col(line_col), ",", -1).alias(_FIELDS))
+    return split.select(*lines.columns, F.inline(F.array(F.struct(*parsed))))
 
 
 def _field(i: int) -> Column:
@@ -41,25 +49,28 @@ def parse_purchase_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     The parsed columns are NULL on malformed lines.
     """
-    parsed = _split_fields(lines, line_col).select(
-        "*",
-        whole_number(_field(0)).alias("_trans_id"),
-        whole_number(_field(1)).alias("_cust_id"),
-        finite_decimal(_field(2)).alias("_total"),
-        whole_number(_field(3)).alias("_num_items"),
-        _field(4).alias("_description"),
+    parsed = _parsed_once(
+        lines,
+        line_col,
+        [
+            F.size(F.col(_FIELDS)).alias("_n"),
+            whole_number(_field(0)).alias("_trans_id"),
+            whole_number(_field(1)).alias("_cust_id"),
+            finite_decimal(_field(2)).alias("_total"),
+            whole_number(_field(3)).alias("_num_items"),
+            _field(4).alias("_description"),
+        ],
     )
     valid = F.coalesce(
-        (F.size(F.col(_FIELDS)) >= 5)
+        (F.col("_n") >= 5)
         & F.col("_trans_id").isNotNull()
         & F.col("_cust_id").isNotNull()
         & F.col("_total").isNotNull()
         & F.col("_num_items").isNotNull(),
         F.lit(False),
     )
-    keep = [c for c in lines.columns]
     return parsed.select(
-        *keep,
+        *lines.columns,
         F.when(valid, F.col("_trans_id")).alias("trans_id"),
         F.when(valid, F.col("_cust_id")).alias("cust_id"),
         F.when(valid, F.col("_total")).alias("total"),
@@ -71,18 +82,18 @@ def parse_purchase_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_point_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds integer x, y and is_valid to each line; x and y are NULL on malformed lines."""
-    parsed = _split_fields(lines, line_col).select(
-        "*",
-        whole_number(_field(0), "int").alias("_x"),
-        whole_number(_field(1), "int").alias("_y"),
-    )
-    valid = F.coalesce(
-        (F.size(F.col(_FIELDS)) >= 2) & F.col("_x").isNotNull() & F.col("_y").isNotNull(),
-        F.lit(False),
+    parsed = _parsed_once(
+        lines,
+        line_col,
+        [
+            F.size(F.col(_FIELDS)).alias("_n"),
+            whole_number(_field(0), "int").alias("_x"),
+            whole_number(_field(1), "int").alias("_y"),
+        ],
     )
-    keep = [c for c in lines.columns]
+    valid = F.coalesce((F.col("_n") >= 2) & F.col("_x").isNotNull() & F.col("_y").isNotNull(), F.lit(False))
     return parsed.select(
-        *keep,
+        *lines.columns,
         F.when(valid, F.col("_x")).alias("x"),
         F.when(valid, F.col("_y")).alias("y"),
         valid.alias("is_valid"),

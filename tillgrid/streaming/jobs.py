@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
@@ -27,10 +28,12 @@ from tillgrid.streaming.feeds import point_line_stream, purchase_line_stream
 from tillgrid.streaming.sinks import (
     append_to_files,
     batch_partition_writer,
+    finish,
     latest_batch,
     latest_per_key,
     make_dirs,
     run_available,
+    start_available,
     update_changes,
     with_batch_id,
 )
@@ -42,19 +45,21 @@ def _checkpoint(out_dir: str, name: str) -> str:
     return f"{out_dir}/_checkpoints/{name}"
 
 
-def _quarantine(spark: SparkSession, parsed: DataFrame, out_dir: str) -> None:
-    """Streams malformed lines (line_id, source_file, line) to ``out_dir/malformed``."""
-    append_to_files(spark, malformed_lines(parsed), f"{out_dir}/malformed", _checkpoint(out_dir, "malformed"))
+def _quarantine(parsed: DataFrame, out_dir: str) -> StreamingQuery:
+    """Starts streaming malformed lines (line_id, source_file, line) to ``out_dir/malformed``."""
+    return append_to_files(malformed_lines(parsed), f"{out_dir}/malformed", _checkpoint(out_dir, "malformed"))
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("is_valid"))
 
 
-def _running(spark: SparkSession, aggregate: DataFrame, out_dir: str, name: str, keys: list[str]) -> DataFrame:
+def _running(spark: SparkSession, aggregate: DataFrame, out_dir: str, name: str, keys: list[str],
+             *alongside: StreamingQuery) -> DataFrame:
+    """Runs a running aggregate (with the queries started ``alongside`` it) and returns its current values."""
     table = f"{out_dir}/{name}"
-    schema = update_changes(spark, aggregate, table, _checkpoint(out_dir, name))
-    return latest_per_key(spark, table, schema, keys)
+    finish(update_changes(spark, aggregate, table, _checkpoint(out_dir, name)), *alongside)
+    return latest_per_key(spark, table, aggregate.schema, keys)
 
 
 # ---------------------------------------------------------------- landing
@@ -137,7 +142,7 @@ def customer_ratio_stream(spark: SparkSession, lines_path: str, out_dir: str, lo
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps item_count (>= low) and trans_count (>= high) per customer; returns the selected cust_id."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
-    _quarantine(spark, parsed, out_dir)
+    quarantine = _quarantine(parsed, out_dir)
     totals = (
         _valid(parsed)
         .where(ops.passes(min(low, high)))
@@ -147,7 +152,7 @@ def customer_ratio_stream(spark: SparkSession, lines_path: str, out_dir: str, lo
             F.count_if(ops.passes(high)).alias("trans_count"),
         )
     )
-    current = _running(spark, totals, out_dir, "customer_totals", ["cust_id"])
+    current = _running(spark, totals, out_dir, "customer_totals", ["cust_id"], quarantine)
     return current.where(ops.selected(F.col("trans_count"), F.col("item_count"), factor)).select("cust_id")
 
 
@@ -155,16 +160,16 @@ def items_per_customer_stream(spark: SparkSession, lines_path: str, out_dir: str
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running sum of num_items per customer over valid lines with total >= low."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
-    _quarantine(spark, parsed, out_dir)
+    quarantine = _quarantine(parsed, out_dir)
     totals = _valid(parsed).where(ops.passes(low)).groupBy("cust_id").agg(F.sum("num_items").alias("item_count"))
-    return _running(spark, totals, out_dir, "items_per_customer", ["cust_id"])
+    return _running(spark, totals, out_dir, "items_per_customer", ["cust_id"], quarantine)
 
 
 def basket_stats_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running sum, mean, min and max of total per num_items over valid lines with total >= low."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
-    _quarantine(spark, parsed, out_dir)
+    quarantine = _quarantine(parsed, out_dir)
     stats = (
         _valid(parsed)
         .where(ops.passes(low))
@@ -176,7 +181,7 @@ def basket_stats_stream(spark: SparkSession, lines_path: str, out_dir: str, low:
             F.max("total").alias("max_total"),
         )
     )
-    current = _running(spark, stats, out_dir, "basket_stats", ["num_items"])
+    current = _running(spark, stats, out_dir, "basket_stats", ["num_items"], quarantine)
     return current.select(
         "num_items", "sum_total", (F.col("sum_total") / F.col("rows")).alias("avg_total"), "min_total", "max_total"
     )
@@ -186,10 +191,10 @@ def high_value_stream(spark: SparkSession, lines_path: str, out_dir: str, high:
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Emits each valid line with total >= high once, as a typed row with its line_id."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
-    _quarantine(spark, parsed, out_dir)
+    quarantine = _quarantine(parsed, out_dir)
     rows = _valid(parsed).where(ops.passes(high)).select("line_id", *PURCHASE_FIELDS)
     table = f"{out_dir}/high_value"
-    append_to_files(spark, rows, table, _checkpoint(out_dir, "high_value"))
+    finish(append_to_files(rows, table, _checkpoint(out_dir, "high_value")), quarantine)
     return spark.read.schema(rows.schema).parquet(table)
 
 
@@ -204,13 +209,13 @@ def distinct_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
     again with the same values, and the result holds one row per text.
     """
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
-    _quarantine(spark, parsed, out_dir)
+    quarantine = _quarantine(parsed, out_dir)
     firsts = (
         _valid(parsed)
         .groupBy("line")
         .agg(F.min(F.struct("line_id", *PURCHASE_FIELDS)).alias("first"))
     )
-    current = _running(spark, firsts, out_dir, "distinct_lines", ["line"])
+    current = _running(spark, firsts, out_dir, "distinct_lines", ["line"], quarantine)
     return current.select(*[F.col(f"first.{c}").alias(c) for c in ["line_id", *PURCHASE_FIELDS]])
 
 
@@ -224,7 +229,7 @@ def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str,
     drop hours older than that, and drops lines arriving later still.
     """
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
-    _quarantine(spark, parsed, out_dir)
+    quarantine = _quarantine(parsed, out_dir)
     valid = _valid(parsed)
     if watermark:
         valid = valid.withWatermark("received_at", watermark)
@@ -234,7 +239,7 @@ def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str,
         F.count_if(ops.passes(high)).alias("lines_600"),
         F.coalesce(F.sum(F.when(ops.passes(low), F.col("num_items"))), F.lit(0).cast("long")).alias("items_200"),
     )
-    return _running(spark, hourly, out_dir, "hourly_thresholds", ["window_start"])
+    return _running(spark, hourly, out_dir, "hourly_thresholds", ["window_start"], quarantine)
 
 
 def hourly_malformed_stream(spark: SparkSession, purchase_lines_path: str, point_lines_path: str, out_dir: str,
@@ -258,23 +263,24 @@ def hourly_malformed_stream(spark: SparkSession, purchase_lines_path: str, point
 
 
 def _in_grid_points(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid,
-                    max_files_per_trigger: int | None) -> DataFrame:
-    """Valid in-grid points with cell_id; malformed lines and outside points are set aside."""
+                    max_files_per_trigger: int | None) -> tuple[DataFrame, list[StreamingQuery]]:
+    """Valid in-grid points with cell_id, and the started queries setting aside
+    malformed lines and valid points outside the grid."""
     parsed = point_line_stream(spark, lines_path, max_files_per_trigger)
-    _quarantine(spark, parsed, out_dir)
+    quarantine = _quarantine(parsed, out_dir)
     valid = _valid(parsed)
     inside = grid.contains(F.col("x"), F.col("y"))
     outside = valid.where(~inside).select("line_id", "source_file", "x", "y")
-    append_to_files(spark, outside, f"{out_dir}/outside", _checkpoint(out_dir, "outside"))
-    return valid.where(inside).withColumn("cell_id", grid.cell_of(F.col("x"), F.col("y")))
+    aside = append_to_files(outside, f"{out_dir}/outside", _checkpoint(out_dir, "outside"))
+    return valid.where(inside).withColumn("cell_id", grid.cell_of(F.col("x"), F.col("y"))), [quarantine, aside]
 
 
 def cell_populations_stream(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running population per occupied cell."""
-    pts = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
+    pts, aside = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
     pops = pts.groupBy("cell_id").agg(F.count(F.lit(1)).alias("population"))
-    return _running(spark, pops, out_dir, "cell_populations", ["cell_id"])
+    return _running(spark, pops, out_dir, "cell_populations", ["cell_id"], *aside)
 
 
 def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
@@ -285,7 +291,7 @@ def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, g
     per grid cell, so each batch re-ranks all cells with the batch density
     operators and writes the top k as that batch's snapshot.
     """
-    pts = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
+    pts, aside = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
     pops = pts.groupBy("cell_id").agg(F.count(F.lit(1)).alias("population"))
     table = f"{out_dir}/top_cells"
     write_snapshot = batch_partition_writer(table)
@@ -294,7 +300,8 @@ def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, g
         write_snapshot(cells.top_dense_cells(cells.relative_density(batch, grid), k), batch_id)
 
     make_dirs(spark, table)
-    run_available(pops.writeStream.outputMode("complete").foreachBatch(rank), _checkpoint(out_dir, "top_cells"))
+    ranking = start_available(pops.writeStream.outputMode("complete").foreachBatch(rank), _checkpoint(out_dir, "top_cells"))
+    finish(ranking, *aside)
     schema = StructType.fromDDL("cell_id bigint, population bigint, density double")
     return cells.top_dense_cells(latest_batch(spark, table, schema), k)
 
@@ -302,11 +309,11 @@ def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, g
 def hourly_cell_counts_stream(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per hour of received_at and cell: the number of valid in-grid points."""
-    pts = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
+    pts, aside = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
     hourly = pts.groupBy(F.window("received_at", HOUR).start.alias("window_start"), "cell_id").agg(
         F.count(F.lit(1)).alias("points")
     )
-    return _running(spark, hourly, out_dir, "hourly_cell_counts", ["window_start", "cell_id"])
+    return _running(spark, hourly, out_dir, "hourly_cell_counts", ["window_start", "cell_id"], *aside)
 
 
 # ---------------------------------------------------------------- jobs over a folder

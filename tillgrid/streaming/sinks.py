@@ -22,14 +22,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Starts a streaming query that processes all available input and then stops."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Waits until every query has stopped; raises the first failure."""
+    for query in queries:
+        query.awaitTermination()
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Runs a streaming query over all available input, then returns; raises if it failed."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    finish(start_available(writer, checkpoint))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
@@ -39,9 +49,9 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
-def append_to_files(spark: SparkSession, rows: DataFrame, table: str, checkpoint: str) -> None:
-    """Appends the rows of a streaming DataFrame to a Parquet table through the file sink."""
-    run_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+def append_to_files(rows: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Starts appending the rows of a streaming DataFrame to a Parquet table through the file sink."""
+    return start_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
 
 
 def batch_partition_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -57,12 +67,11 @@ def with_batch_id(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
 
 
-def update_changes(spark: SparkSession, aggregate: DataFrame, table: str, checkpoint: str) -> StructType:
-    """Runs a streaming aggregate in update mode, writing changed keys per batch; returns the row schema."""
+def update_changes(spark: SparkSession, aggregate: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Starts a streaming aggregate in update mode that writes the changed keys of each batch."""
     make_dirs(spark, table)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(batch_partition_writer(table))
-    run_available(writer, checkpoint)
-    return aggregate.schema
+    return start_available(writer, checkpoint)
 
 
 def latest_per_key(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
