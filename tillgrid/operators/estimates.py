@@ -1,13 +1,16 @@
 """Approximate answers and samples for quick exploration of large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
-Greenwald-Khanna sketch behind ``percentile_approx``; both are mergeable
-partial aggregates, so they cost one scan and a tiny shuffle whatever the skew.
+Distinct counts use the Apache DataSketches HLL sketch (``hll_sketch_agg``,
+about 0.8% standard error at ``lg_k=14``) and quantiles the Greenwald-Khanna
+sketch behind ``percentile_approx``. Both are mergeable partial aggregates with
+a small fixed-size buffer, so they cost one scan and a tiny shuffle whatever the
+skew; HLL sketches can also be stored per period and merged later with
+``hll_union_agg``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
@@ -15,20 +18,27 @@ from tillgrid.operators.cells import cell_populations
 from tillgrid.operators.purchases import LOW, passes
 
 
-def approx_distinct_customers(tx: DataFrame, low: float = LOW, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(values: Column, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)).cast("double")
+
+
+def approx_distinct_customers(tx: DataFrame, low: float = LOW, lg_k: int = 14) -> DataFrame:
     """One row: estimated distinct non-NULL customers overall (all_customers) and among rows passing low."""
     return tx.agg(
-        F.approx_count_distinct("cust_id", rsd).cast("double").alias("all_customers"),
-        F.approx_count_distinct(F.when(passes(low), F.col("cust_id")), rsd).cast("double").alias("customers_200"),
+        distinct_estimate(F.col("cust_id"), lg_k).alias("all_customers"),
+        distinct_estimate(F.when(passes(low), F.col("cust_id")), lg_k).alias("customers_200"),
     )
 
 
-def approx_distinct_points(points: DataFrame, grid: Grid = DEFAULT_GRID, rsd: float = 0.01) -> DataFrame:
-    """One row: estimated number of distinct in-grid (x, y) positions."""
+def approx_distinct_points(points: DataFrame, grid: Grid = DEFAULT_GRID, lg_k: int = 14) -> DataFrame:
+    """One row: estimated number of distinct in-grid (x, y) positions.
+
+    A position is sketched as the 64-bit value x * 2^32 + (y as unsigned 32 bits), one-to-one for int pairs.
+    """
     inside = points.where(grid.inside(F.col("x"), F.col("y")))
-    return inside.agg(
-        F.approx_count_distinct(F.struct("x", "y"), rsd).cast("double").alias("distinct_points")
-    )
+    position = F.shiftleft(F.col("x").cast("long"), 32).bitwiseOR(F.col("y").cast("long").bitwiseAND(0xFFFFFFFF))
+    return inside.agg(distinct_estimate(position, lg_k).alias("distinct_points"))
 
 
 def approx_total_quantiles(
