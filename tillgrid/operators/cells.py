@@ -73,8 +73,10 @@ def cell_populations(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 
 def _with_position(cells: DataFrame, grid: Grid) -> DataFrame:
-    return cells.withColumn("_col", grid.col_of_cell(F.col("cell_id"))).withColumn(
-        "_row", grid.row_of_cell(F.col("cell_id"))
+    """Adds the column and row of each cell; a NULL cell id is placed two cells off the grid,
+    so no neighbour offset reaches the grid from it."""
+    return cells.withColumn("_col", F.coalesce(grid.col_of_cell(F.col("cell_id")), F.lit(-2))).withColumn(
+        "_row", F.coalesce(grid.row_of_cell(F.col("cell_id")), F.lit(-2))
     )
 
 
@@ -237,42 +239,50 @@ def grid_summary(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     neighbor_pairs, occupied_pairs, isolated_cells, max_population.
 
     The points are scanned once: they are grouped by cell with out-of-grid rows
-    in a NULL group, so both the point totals and the per-cell statistics come
-    from the same aggregate. The cell statistics are one single-row aggregate,
-    attached as a scalar subquery.
+    in a NULL group. Point totals come from that table and cell statistics from
+    the neighbour statistics of its in-grid part; both kinds of rows are put in
+    one table and summed by a single global aggregate, so no join or subquery
+    is needed.
     """
     binned = points.groupBy(grid.cell_of(F.col("x"), F.col("y")).alias("cell_id")).agg(
         F.count(F.lit(1)).alias("population")
     )
-    pops = binned.where(F.col("cell_id").isNotNull())
-    stats = _with_position(neighbor_stats(pops, grid), grid)
-    cells = stats.agg(
-        F.struct(
-            F.count(F.lit(1)).alias("occupied_cells"),
-            F.coalesce(F.sum(grid.neighbor_slots(F.col("_col"), F.col("_row"))), F.lit(0)).cast("long").alias(
-                "neighbor_pairs"
-            ),
-            F.coalesce(F.sum("neighbor_count"), F.lit(0)).cast("long").alias("occupied_pairs"),
-            F.count_if(F.col("neighbor_count") == 0).alias("isolated_cells"),
-            F.max("population").alias("max_population"),
-        ).alias("cells")
-    ).scalar()
-    totals = binned.agg(
-        F.coalesce(F.sum("population"), F.lit(0)).cast("long").alias("points"),
-        F.coalesce(F.sum(F.when(F.col("cell_id").isNotNull(), F.col("population"))), F.lit(0))
-        .cast("long")
-        .alias("in_grid_points"),
+    # the NULL (out-of-grid) group has no grid position, so the 3x3 spread drops it
+    # without a filter that would make this branch differ from the point totals
+    stats = _with_position(neighbor_stats(binned, grid), grid)
+    zero = F.lit(0).cast("long")
+    point_rows = binned.select(
+        F.col("population").alias("points"),
+        F.when(F.col("cell_id").isNotNull(), F.col("population")).otherwise(zero).alias("in_grid_points"),
+        zero.alias("occupied_cells"),
+        zero.alias("neighbor_pairs"),
+        zero.alias("occupied_pairs"),
+        zero.alias("isolated_cells"),
+        F.lit(None).cast("long").alias("max_population"),
+    )
+    cell_rows = stats.select(
+        zero.alias("points"),
+        zero.alias("in_grid_points"),
+        F.lit(1).cast("long").alias("occupied_cells"),
+        grid.neighbor_slots(F.col("_col"), F.col("_row")).alias("neighbor_pairs"),
+        F.col("neighbor_count").cast("long").alias("occupied_pairs"),
+        F.when(F.col("neighbor_count") == 0, 1).otherwise(0).cast("long").alias("isolated_cells"),
+        F.col("population").alias("max_population"),
+    )
+    summed = ["points", "in_grid_points", "occupied_cells", "neighbor_pairs", "occupied_pairs", "isolated_cells"]
+    totals = point_rows.unionByName(cell_rows).agg(
+        *[F.coalesce(F.sum(c), zero).alias(c) for c in summed], F.max("max_population").alias("max_population")
     )
     return totals.select(
         "points",
         "in_grid_points",
         (F.col("points") - F.col("in_grid_points")).alias("excluded_points"),
-        cells.getField("occupied_cells").alias("occupied_cells"),
-        (F.lit(grid.n_cells).cast("long") - cells.getField("occupied_cells")).alias("empty_cells"),
-        cells.getField("neighbor_pairs").alias("neighbor_pairs"),
-        cells.getField("occupied_pairs").alias("occupied_pairs"),
-        cells.getField("isolated_cells").alias("isolated_cells"),
-        cells.getField("max_population").alias("max_population"),
+        "occupied_cells",
+        (F.lit(grid.n_cells).cast("long") - F.col("occupied_cells")).alias("empty_cells"),
+        "neighbor_pairs",
+        "occupied_pairs",
+        "isolated_cells",
+        "max_population",
     )
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOW = 200
@@ -235,10 +235,12 @@ def basket_stats_selected_customers(
 ) -> DataFrame:
     """Spend statistics per num_items over rows passing low of the customers the rule selects.
 
-    Rows are first reduced to one partial row per (customer, basket size); the
-    selection and the final statistics are both computed from that much smaller
-    table, so the purchase rows are scanned and shuffled once and no join touches
-    them.
+    Rows are first reduced to one partial row per (customer, basket size),
+    aggregated partially before the shuffle. The rule's per-customer totals are
+    window sums over those partial rows (a customer's window holds one row per
+    basket size it bought, however many purchases it made), and the final
+    statistics roll the kept partial rows up by basket size: one scan, and only
+    pre-aggregated rows are shuffled.
     """
     partial = (
         tx.where(F.col("cust_id").isNotNull() & passes(min(low, high)))
@@ -251,26 +253,19 @@ def basket_stats_selected_customers(
             F.count_if(passes(high)).alias("rows_high"),
         )
     )
-    chosen = (
-        partial.groupBy("cust_id")
-        .agg(
-            F.sum(F.when(F.col("rows") > 0, F.col("num_items") * F.col("rows"))).alias("item_count"),
-            F.sum("rows_high").alias("trans_count"),
-        )
-        .where(selected(F.col("trans_count"), F.col("item_count"), factor))
-        .select("cust_id")
+    customer = Window.partitionBy("cust_id")
+    item_count = F.sum(F.when(F.col("rows") > 0, F.col("num_items") * F.col("rows"))).over(customer)
+    trans_count = F.sum("rows_high").over(customer)
+    kept = (
+        partial.withColumn("_selected", selected(trans_count, item_count, factor))
+        .where(F.col("_selected") & (F.col("rows") > 0))
     )
-    return (
-        partial.where(F.col("rows") > 0)
-        .join(chosen, "cust_id", "left_semi")
-        .groupBy("num_items")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("sum_total").alias("sum_total"),
-            (F.sum("sum_total") / F.sum("rows")).alias("avg_total"),
-            F.min("min_total").alias("min_total"),
-            F.max("max_total").alias("max_total"),
-        )
+    return kept.groupBy("num_items").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("sum_total").alias("sum_total"),
+        (F.sum("sum_total") / F.sum("rows")).alias("avg_total"),
+        F.min("min_total").alias("min_total"),
+        F.max("max_total").alias("max_total"),
     )
 
 
