@@ -13,6 +13,8 @@ result as a batch DataFrame read back from the written output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,6 +67,28 @@ def _running(spark: SparkSession, aggregate: DataFrame, out_dir: str, name: str,
 # ---------------------------------------------------------------- landing
 
 
+def _land(spark: SparkSession, parsed: DataFrame, typed: Callable[[DataFrame], DataFrame], out_dir: str,
+          name: str) -> DataFrame:
+    """Streams the typed rows of the valid lines to ``out_dir/<name>`` and malformed lines to
+    ``out_dir/malformed``, one ``batch_id=N`` folder per micro-batch; returns the typed table."""
+    table, quarantine = f"{out_dir}/{name}", f"{out_dir}/malformed"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch id overwrites its own folders, so no line lands twice
+        batch.persist()
+        try:
+            typed(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+            malformed_lines(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    make_dirs(spark, table)
+    make_dirs(spark, quarantine)
+    run_available(parsed.writeStream.foreachBatch(write), _checkpoint(out_dir, "landing"))
+    schema = typed(parsed).schema
+    return spark.read.schema(with_batch_id(schema)).parquet(table).select(*schema.names)
+
+
 def land_purchase_lines(spark: SparkSession, lines_path: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Lands a purchase feed as a typed table ``out_dir/purchases`` with a quarantine ``out_dir/malformed``.
@@ -75,51 +99,23 @@ def land_purchase_lines(spark: SparkSession, lines_path: str, out_dir: str,
     once however often the job is stopped, restarted or rerun over the same
     folder. Returns the typed table as read back.
     """
-    parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
-    table, quarantine = f"{out_dir}/purchases", f"{out_dir}/malformed"
-    columns = ["line_id", "source_file", "received_at", *PURCHASE_FIELDS]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _valid(batch).select(*columns).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            malformed_lines(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+    def typed(parsed: DataFrame) -> DataFrame:
+        return _valid(parsed).select("line_id", "source_file", "received_at", *PURCHASE_FIELDS)
 
-    make_dirs(spark, table)
-    make_dirs(spark, quarantine)
-    run_available(parsed.writeStream.foreachBatch(write), _checkpoint(out_dir, "landing"))
-    schema = _valid(parsed).select(*columns).schema
-    return spark.read.schema(with_batch_id(schema)).parquet(table).select(*columns)
+    return _land(spark, purchase_line_stream(spark, lines_path, max_files_per_trigger), typed, out_dir, "purchases")
 
 
 def land_point_lines(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Lands a point feed as ``out_dir/points`` (with cell_id, NULL outside the grid) and
     ``out_dir/malformed``; same exactly-once guarantees as :func:`land_purchase_lines`."""
-    parsed = point_line_stream(spark, lines_path, max_files_per_trigger)
-    typed = _valid(parsed).select(
-        "line_id", "source_file", "received_at", "x", "y", grid.cell_of(F.col("x"), F.col("y")).alias("cell_id")
-    )
-    table, quarantine = f"{out_dir}/points", f"{out_dir}/malformed"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rows = _valid(batch).select(
-                "line_id", "source_file", "received_at", "x", "y",
-                grid.cell_of(F.col("x"), F.col("y")).alias("cell_id"),
-            )
-            rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            malformed_lines(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+    def typed(parsed: DataFrame) -> DataFrame:
+        cell_id = grid.cell_of(F.col("x"), F.col("y")).alias("cell_id")
+        return _valid(parsed).select("line_id", "source_file", "received_at", "x", "y", cell_id)
 
-    make_dirs(spark, table)
-    make_dirs(spark, quarantine)
-    run_available(parsed.writeStream.foreachBatch(write), _checkpoint(out_dir, "landing"))
-    return spark.read.schema(with_batch_id(typed.schema)).parquet(table).select(*typed.columns)
+    return _land(spark, point_line_stream(spark, lines_path, max_files_per_trigger), typed, out_dir, "points")
 
 
 def load_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
