@@ -16,6 +16,11 @@ from tillgrid.sources.tables import LINES_SCHEMA
 
 _GLOB_CHARS = set("*?[]{}")
 
+# Files taken per micro-batch unless a job says otherwise: a large backlog is
+# processed as a series of bounded batches, so a failed batch repeats little
+# work and each state-store commit stays small.
+FILES_PER_BATCH = 1000
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for both a single file and a folder.
@@ -29,7 +34,7 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The raw lines of a feed as a streaming DataFrame."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
@@ -37,11 +42,11 @@ def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int
     return reader.parquet(stream_path(lines_path))
 
 
-def purchase_line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def purchase_line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Purchase lines, parsed (see :func:`tillgrid.sources.lines.parse_purchase_lines`)."""
     return parse_purchase_lines(line_stream(spark, lines_path, max_files_per_trigger))
 
 
-def point_line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def point_line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Point lines, parsed (see :func:`tillgrid.sources.lines.parse_point_lines`)."""
     return parse_point_lines(line_stream(spark, lines_path, max_files_per_trigger))

@@ -26,7 +26,7 @@ from tillgrid.operators import purchases as ops
 from tillgrid.plans.workspace import new_run_dir
 from tillgrid.sources.lines import PURCHASE_FIELDS, malformed_lines
 from tillgrid.sources.tables import table_path
-from tillgrid.streaming.feeds import point_line_stream, purchase_line_stream
+from tillgrid.streaming.feeds import FILES_PER_BATCH, point_line_stream, purchase_line_stream
 from tillgrid.streaming.sinks import (
     append_to_files,
     batch_partition_writer,
@@ -90,7 +90,7 @@ def _land(spark: SparkSession, parsed: DataFrame, typed: Callable[[DataFrame], D
 
 
 def land_purchase_lines(spark: SparkSession, lines_path: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Lands a purchase feed as a typed table ``out_dir/purchases`` with a quarantine ``out_dir/malformed``.
 
     Each micro-batch writes its valid rows and its malformed lines to its own
@@ -107,7 +107,7 @@ def land_purchase_lines(spark: SparkSession, lines_path: str, out_dir: str,
 
 
 def land_point_lines(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Lands a point feed as ``out_dir/points`` (with cell_id, NULL outside the grid) and
     ``out_dir/malformed``; same exactly-once guarantees as :func:`land_purchase_lines`."""
 
@@ -135,7 +135,7 @@ def load_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_ratio_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
                           high: float = ops.HIGH, factor: int = ops.FACTOR,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Keeps item_count (>= low) and trans_count (>= high) per customer; returns the selected cust_id."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
     quarantine = _quarantine(parsed, out_dir)
@@ -153,7 +153,7 @@ def customer_ratio_stream(spark: SparkSession, lines_path: str, out_dir: str, lo
 
 
 def items_per_customer_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Running sum of num_items per customer over valid lines with total >= low."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
     quarantine = _quarantine(parsed, out_dir)
@@ -162,7 +162,7 @@ def items_per_customer_stream(spark: SparkSession, lines_path: str, out_dir: str
 
 
 def basket_stats_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Running sum, mean, min and max of total per num_items over valid lines with total >= low."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
     quarantine = _quarantine(parsed, out_dir)
@@ -184,7 +184,7 @@ def basket_stats_stream(spark: SparkSession, lines_path: str, out_dir: str, low:
 
 
 def high_value_stream(spark: SparkSession, lines_path: str, out_dir: str, high: float = ops.HIGH,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Emits each valid line with total >= high once, as a typed row with its line_id."""
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
     quarantine = _quarantine(parsed, out_dir)
@@ -195,7 +195,7 @@ def high_value_stream(spark: SparkSession, lines_path: str, out_dir: str, high:
 
 
 def distinct_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Delivers each distinct valid line text once, from its smallest line_id.
 
     The state store keeps, per line text, the smallest ``struct(line_id, ...)``
@@ -216,7 +216,7 @@ def distinct_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
 
 
 def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
-                             high: float = ops.HIGH, max_files_per_trigger: int | None = None,
+                             high: float = ops.HIGH, max_files_per_trigger: int | None = FILES_PER_BATCH,
                              watermark: str | None = None) -> DataFrame:
     """Per hour of received_at: valid_lines, lines_200, lines_600, items_200.
 
@@ -239,7 +239,7 @@ def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str,
 
 
 def hourly_malformed_stream(spark: SparkSession, purchase_lines_path: str, point_lines_path: str, out_dir: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Per feed ('purchases' or 'points') and hour of received_at: lines and malformed_lines."""
     purchases = purchase_line_stream(spark, purchase_lines_path, max_files_per_trigger).select(
         F.lit("purchases").alias("feed"), "received_at", "is_valid"
@@ -259,7 +259,7 @@ def hourly_malformed_stream(spark: SparkSession, purchase_lines_path: str, point
 
 
 def _in_grid_points(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid,
-                    max_files_per_trigger: int | None) -> tuple[DataFrame, list[StreamingQuery]]:
+                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> tuple[DataFrame, list[StreamingQuery]]:
     """Valid in-grid points with cell_id, and the started queries setting aside
     malformed lines and valid points outside the grid."""
     parsed = point_line_stream(spark, lines_path, max_files_per_trigger)
@@ -272,7 +272,7 @@ def _in_grid_points(spark: SparkSession, lines_path: str, out_dir: str, grid: Gr
 
 
 def cell_populations_stream(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Running population per occupied cell."""
     pts, aside = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
     pops = pts.groupBy("cell_id").agg(F.count(F.lit(1)).alias("population"))
@@ -280,7 +280,7 @@ def cell_populations_stream(spark: SparkSession, lines_path: str, out_dir: str,
 
 
 def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
-                           k: int = 50, max_files_per_trigger: int | None = None) -> DataFrame:
+                           k: int = 50, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The k densest cells, recomputed after every micro-batch from the running populations.
 
     Populations are kept in complete mode: the full table has at most one row
@@ -303,7 +303,7 @@ def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, g
 
 
 def hourly_cell_counts_stream(spark: SparkSession, lines_path: str, out_dir: str, grid: Grid = DEFAULT_GRID,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Per hour of received_at and cell: the number of valid in-grid points."""
     pts, aside = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
     hourly = pts.groupBy(F.window("received_at", HOUR).start.alias("window_start"), "cell_id").agg(
