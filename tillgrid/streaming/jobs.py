@@ -199,20 +199,38 @@ def distinct_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
     """Delivers each distinct valid line text once, from its smallest line_id.
 
     The state store keeps, per line text, the smallest ``struct(line_id, ...)``
-    seen so far (a built-in ``min`` over structs, so the work stays in the JVM
-    and partial aggregation collapses repeats before the shuffle). Each batch
-    writes the texts it touched; a text recurring in a later batch is written
-    again with the same values, and the result holds one row per text.
+    (a built-in ``min`` over structs, so the work stays in the JVM and partial
+    aggregation collapses repeats before the shuffle) and the first and last
+    micro-batch time it was seen in. ``current_timestamp()`` is fixed per
+    micro-batch and logged with its offsets, so a replayed batch sees the same
+    value. Each batch writes only the texts whose first and last batch times are
+    equal -- the ones new in that batch -- so every text is written once.
     """
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
     quarantine = _quarantine(parsed, out_dir)
     firsts = (
         _valid(parsed)
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy("line")
-        .agg(F.min(F.struct("line_id", *PURCHASE_FIELDS)).alias("first"))
+        .agg(
+            F.min(F.struct("line_id", *PURCHASE_FIELDS)).alias("first"),
+            F.min("_batch_time").alias("first_seen"),
+            F.max("_batch_time").alias("last_seen"),
+        )
     )
-    current = _running(spark, firsts, out_dir, "distinct_lines", ["line"], quarantine)
-    return current.select(*[F.col(f"first.{c}").alias(c) for c in ["line_id", *PURCHASE_FIELDS]])
+    columns = ["line_id", *PURCHASE_FIELDS]
+    table = f"{out_dir}/distinct_lines"
+    write_new = batch_partition_writer(table)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
+        write_new(new.select(*[F.col(f"first.{c}").alias(c) for c in columns]), batch_id)
+
+    make_dirs(spark, table)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(deliver)
+    finish(start_available(writer, _checkpoint(out_dir, "distinct_lines")), quarantine)
+    schema = _valid(parsed).select(*columns).schema
+    return spark.read.schema(with_batch_id(schema)).parquet(table).select(*columns)
 
 
 def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
