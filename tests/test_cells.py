@@ -61,6 +61,8 @@ def test_hand_densities(hand):
     everything = {r.cell_id: r.density for r in cells.relative_density(pops, neighbors="all").collect()}
     assert everything[1] == pytest.approx(4.0) and everything[1000] == pytest.approx(10.0)
     assert everything[1002] == pytest.approx(12.0) and everything[2] == pytest.approx(5 / 6)
+    assert everything[501] == pytest.approx(5 / 4) and everything[500] == pytest.approx(3 / 2)
+    assert everything[24501] is None and everything[25000] is None
     top = [r.cell_id for r in cells.top_dense_cells(cells.relative_density(pops), 50).collect()]
     assert top == [1, 1000, 1002, 501, 500, 2, 24501, 25000]
 
