@@ -31,7 +31,7 @@ def test_cell_ids(spark):
 def test_out_of_grid_rows(hand):
     reasons = sorted((r.x, r.y, r.reason) for r in cells.out_of_grid_points(hand).collect() if r.x is not None and r.y is not None)
     assert reasons == [(0, 0, "outside"), (1, -1, "outside"), (1, 1000, "outside"), (10001, 0, "outside")]
-    assert cells.out_of_grid_points(hand).count() + cells.assign_cells(hand).count() == len(HAND)
+    assert cells.out_of_grid_points(hand).count() + cells.assign_cells(hand, on_error="drop").count() == len(HAND)
 
 
 def test_assign_cells_can_fail(hand):

@@ -62,7 +62,7 @@ POINTS = st.lists(st.tuples(st.integers(-400, 400), st.integers(-400, 400)), min
 @given(grid=GRIDS, points=POINTS)
 def test_cells_and_neighbours_on_random_grids(spark, grid, points):
     df = spark.createDataFrame(points, "x int, y int")
-    got = sorted((r.x, r.y, r.cell_id) for r in cells.assign_cells(df, grid).collect())
+    got = sorted((r.x, r.y, r.cell_id) for r in cells.assign_cells(df, grid, on_error="drop").collect())
     expected = sorted((x, y, _cell(grid, x, y)) for x, y in points if _cell(grid, x, y) is not None)
     assert got == expected
     pops = cells.cell_populations(df, grid)

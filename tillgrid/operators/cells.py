@@ -38,7 +38,7 @@ def _check_mode(neighbors: str) -> None:
         raise ValueError(f"neighbors must be one of {NEIGHBOR_MODES}, not {neighbors!r}")
 
 
-def assign_cells(points: DataFrame, grid: Grid = DEFAULT_GRID, on_error: str = "drop") -> DataFrame:
+def assign_cells(points: DataFrame, grid: Grid = DEFAULT_GRID, on_error: str = "fail") -> DataFrame:
     """Adds cell_id to every in-grid point; rows outside the grid or with a NULL coordinate
     are dropped (``on_error="drop"``) or fail the job (``on_error="fail"``)."""
     x, y = F.col("x"), F.col("y")
@@ -66,7 +66,7 @@ def out_of_grid_points(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFram
 def cell_populations(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """cell_id, population for every occupied cell."""
     return (
-        assign_cells(points, grid)
+        assign_cells(points, grid, on_error="drop")
         .groupBy("cell_id")
         .agg(F.count(F.lit(1)).alias("population"))
     )

@@ -27,7 +27,7 @@ def _pops(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> Data
 
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-grid point with its cell id."""
-    return cells.assign_cells(read_points(spark, data_dir), DEFAULT_GRID).select("x", "y", "cell_id")
+    return cells.assign_cells(read_points(spark, data_dir), DEFAULT_GRID, on_error="drop").select("x", "y", "cell_id")
 
 
 def out_of_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
