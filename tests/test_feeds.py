@@ -20,6 +20,7 @@ CASES = [
     (jobs.transaction_file_audit, sql.PURCHASE_FILE_AUDIT, False),
     (jobs.point_file_audit, sql.POINT_FILE_AUDIT, False),
     (jobs.merge_feed_into_purchases, sql.PURCHASES_MERGED_WITH_LATEST_LINES, False),
+    (jobs.cell_density_by_day, sql.DAILY_CELL_DENSITY_FROM_POINT_LINES, False),
 ]
 
 

@@ -19,6 +19,8 @@ cell adds them up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,18 +99,23 @@ def cell_neighbors(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     )
 
 
-def neighbor_stats(pops: DataFrame, grid: Grid = DEFAULT_GRID, neighbors: str = "occupied") -> DataFrame:
+def neighbor_stats(
+    pops: DataFrame, grid: Grid = DEFAULT_GRID, neighbors: str = "occupied", by: Sequence[str] = ()
+) -> DataFrame:
     """Per occupied cell: population, neighbor_count, neighbor_sum, neighbor_mean.
 
-    ``pops`` is (cell_id, population). In ``"occupied"`` mode neighbor_count is
-    the number of occupied neighbours and neighbor_mean is NULL when there are
-    none; in ``"all"`` mode it is the number of in-grid neighbours (3, 5 or 8).
+    ``pops`` is (cell_id, population), plus the ``by`` columns when cells are
+    compared within groups (for example per day): neighbours then only count
+    within the same group. In ``"occupied"`` mode neighbor_count is the number
+    of occupied neighbours and neighbor_mean is NULL when there are none; in
+    ``"all"`` mode it is the number of in-grid neighbours (3, 5 or 8).
     """
     _check_mode(neighbors)
-    spread = shift_cells(pops.select("cell_id", "population"), grid, BLOCK_OFFSETS)
+    keys = list(by)
+    spread = shift_cells(pops.select(*keys, "cell_id", "population"), grid, BLOCK_OFFSETS)
     is_self = (F.col("d_col") == 0) & (F.col("d_row") == 0)
     stats = (
-        spread.groupBy(F.col("target_id").alias("cell_id"))
+        spread.groupBy(*keys, F.col("target_id").alias("cell_id"))
         .agg(
             F.sum(F.when(is_self, F.col("population"))).alias("population"),
             F.count_if(~is_self).alias("neighbor_count"),
@@ -123,7 +130,9 @@ def neighbor_stats(pops: DataFrame, grid: Grid = DEFAULT_GRID, neighbors: str =
             "neighbor_count", grid.neighbor_slots(F.col("_col"), F.col("_row"))
         )
     mean = F.when(F.col("neighbor_count") > 0, F.col("neighbor_sum").cast("double") / F.col("neighbor_count"))
-    return stats.select("cell_id", "population", "neighbor_count", "neighbor_sum", mean.alias("neighbor_mean"))
+    return stats.select(
+        *keys, "cell_id", "population", "neighbor_count", "neighbor_sum", mean.alias("neighbor_mean")
+    )
 
 
 def density_expr(population: Column, neighbor_count: Column, neighbor_sum: Column) -> Column:
@@ -132,13 +141,18 @@ def density_expr(population: Column, neighbor_count: Column, neighbor_sum: Colum
 
 
 def relative_density(
-    pops: DataFrame, grid: Grid = DEFAULT_GRID, neighbors: str = "occupied", keep_stats: bool = False
+    pops: DataFrame,
+    grid: Grid = DEFAULT_GRID,
+    neighbors: str = "occupied",
+    keep_stats: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per occupied cell: cell_id, population, density (plus the neighbour columns with ``keep_stats``)."""
-    stats = neighbor_stats(pops, grid, neighbors)
+    """Per occupied cell (and ``by`` group): cell_id, population, density
+    (plus the neighbour columns with ``keep_stats``)."""
+    stats = neighbor_stats(pops, grid, neighbors, by)
     density = density_expr(F.col("population"), F.col("neighbor_count"), F.col("neighbor_sum"))
     extra = ["neighbor_count", "neighbor_sum"] if keep_stats else []
-    return stats.select("cell_id", "population", density.alias("density"), *extra)
+    return stats.select(*by, "cell_id", "population", density.alias("density"), *extra)
 
 
 def neighbor_populations(

@@ -94,6 +94,29 @@ def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_feed_report(read_point_lines(spark, data_dir)).top_cells
 
 
+def daily_cell_density(lines: DataFrame, grid: Grid = DEFAULT_GRID, neighbors: str = "occupied") -> DataFrame:
+    """Per UTC day of arrival and occupied cell: day_start, cell_id, population, density.
+
+    Points are counted per (day, cell) with partial aggregation, and each day's
+    cells are compared only with that day's neighbours. Every step after the
+    first aggregate holds at most one row per day and grid cell.
+    """
+    pts = valid_points(parse_point_lines(lines), keep=("line_id", "received_at"))
+    day = F.window("received_at", "1 day").start.alias("day_start")
+    pops = (
+        pts.where(grid.inside(F.col("x"), F.col("y")))
+        .groupBy(day, grid.cell_id(grid.col_of(F.col("x")), grid.row_of(F.col("y"))).alias("cell_id"))
+        .agg(F.count(F.lit(1)).alias("population"))
+    )
+    return cells.relative_density(pops, grid, neighbors, by=["day_start"])
+
+
+def cell_density_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative density of each occupied cell within each day of arrival of the point feed,
+    to watch clusters form and move."""
+    return daily_cell_density(read_point_lines(spark, data_dir))
+
+
 def file_audit(parsed: DataFrame, grid: Grid | None = None) -> DataFrame:
     """Per source_file: lines, valid_lines, malformed_lines, [out_of_grid_lines,]
     first_received_at, last_received_at. One aggregate over the parsed lines."""

@@ -202,3 +202,25 @@ SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS
 FROM valid_points WHERE in_grid
 GROUP BY 1, 2
 """
+
+DAILY_CELL_DENSITY_FROM_POINT_LINES = "WITH " + _PARSED_POINTS + """
+, cells AS (
+    SELECT date_trunc('day', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS day_start,
+           cell_id, (cell_id - 1) % 500 AS col, (cell_id - 1) // 500 AS row, count(*) AS population
+    FROM valid_points WHERE in_grid GROUP BY 1, 2
+), pairs AS (
+    SELECT a.day_start, a.cell_id, b.population AS neighbor_population
+    FROM cells a JOIN cells b
+      ON b.day_start = a.day_start
+     AND b.row BETWEEN a.row - 1 AND a.row + 1 AND b.col BETWEEN a.col - 1 AND a.col + 1
+     AND b.cell_id <> a.cell_id
+), stats AS (
+    SELECT c.day_start, c.cell_id, c.population, count(p.cell_id) AS neighbor_count,
+           coalesce(sum(p.neighbor_population), 0) AS neighbor_sum
+    FROM cells c LEFT JOIN pairs p ON p.day_start = c.day_start AND p.cell_id = c.cell_id
+    GROUP BY c.day_start, c.cell_id, c.population
+)
+SELECT day_start, cell_id, population,
+       CASE WHEN neighbor_sum > 0 THEN CAST(population * neighbor_count AS DOUBLE) / neighbor_sum END AS density
+FROM stats
+"""
