@@ -21,6 +21,7 @@ CASES = [
     (jobs.point_file_audit, sql.POINT_FILE_AUDIT, False),
     (jobs.merge_feed_into_purchases, sql.PURCHASES_MERGED_WITH_LATEST_LINES, False),
     (jobs.cell_density_by_day, sql.DAILY_CELL_DENSITY_FROM_POINT_LINES, False),
+    (jobs.customer_ratio_by_day, sql.DAILY_CUSTOMER_RATIO_FROM_PURCHASE_LINES, False),
 ]
 
 
@@ -51,3 +52,14 @@ def test_latest_line_wins(spark):
     ).selectExpr("line_id", "source_file", "CAST(received_at AS timestamp) AS received_at", "line")
     merged = sorted(tuple(r) for r in jobs.merge_purchases(table, parse_purchase_lines(lines)).collect())
     assert merged == [(5, 2, 50.0, 5, "same time larger id"), (6, 1, 20.0, 2, "kept")]
+
+
+def test_last_day_agrees_with_the_report(spark, sf0001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    daily = jobs.customer_ratio_by_day(spark, sf0001)
+    last = Window.partitionBy("cust_id").orderBy(F.desc("day_start"))
+    final = daily.withColumn("_n", F.row_number().over(last)).where("_n = 1 AND selected_to_date")
+    expected = {r.cust_id for r in jobs.transaction_report(spark, sf0001).collect()}
+    assert {r.cust_id for r in final.collect()} == expected

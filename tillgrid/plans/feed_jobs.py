@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
@@ -117,6 +117,46 @@ def cell_density_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_cell_density(read_point_lines(spark, data_dir))
 
 
+def daily_customer_ratio(lines: DataFrame, low: float = ops.LOW, high: float = ops.HIGH,
+                         factor: int = ops.FACTOR) -> DataFrame:
+    """Per customer and UTC day of arrival with a valid line passing low: the day's item_count
+    and trans_count, the running items_to_date and trans_to_date, and selected_to_date (the
+    ratio rule on the running totals).
+
+    Lines are first reduced to one row per (customer, day) with partial
+    aggregation; the running totals are a window over those rows, so a
+    customer's window holds one row per day it bought, however many lines.
+    On each customer's last day, selected_to_date agrees with the transaction report.
+    """
+    tx = valid_purchases(parse_purchase_lines(lines), keep=("line_id", "received_at"))
+    daily = (
+        tx.where(ops.passes(min(low, high)))
+        .groupBy("cust_id", F.window("received_at", "1 day").start.alias("day_start"))
+        .agg(
+            F.sum(F.when(ops.passes(low), F.col("num_items"))).alias("item_count"),
+            F.count_if(ops.passes(high)).alias("trans_count"),
+        )
+    )
+    to_date = Window.partitionBy("cust_id").orderBy("day_start").rowsBetween(Window.unboundedPreceding, 0)
+    items = F.sum("item_count").over(to_date)
+    trans = F.sum("trans_count").over(to_date)
+    return daily.select(
+        "cust_id",
+        "day_start",
+        "item_count",
+        "trans_count",
+        items.alias("items_to_date"),
+        trans.alias("trans_to_date"),
+        ops.selected(trans, items, factor).alias("selected_to_date"),
+    )
+
+
+def customer_ratio_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and day of arrival of the purchase feed: the day's and the running totals of
+    the ratio rule, and whether the customer is selected to date."""
+    return daily_customer_ratio(read_purchase_lines(spark, data_dir))
+
+
 def file_audit(parsed: DataFrame, grid: Grid | None = None) -> DataFrame:
     """Per source_file: lines, valid_lines, malformed_lines, [out_of_grid_lines,]
     first_received_at, last_received_at. One aggregate over the parsed lines."""

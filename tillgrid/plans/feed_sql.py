@@ -224,3 +224,23 @@ SELECT day_start, cell_id, population,
        CASE WHEN neighbor_sum > 0 THEN CAST(population * neighbor_count AS DOUBLE) / neighbor_sum END AS density
 FROM stats
 """
+
+DAILY_CUSTOMER_RATIO_FROM_PURCHASE_LINES = "WITH " + _PARSED_PURCHASES + """
+, daily AS (
+    SELECT cust_id,
+           date_trunc('day', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS day_start,
+           CAST(sum(num_items) FILTER (WHERE total >= 200) AS BIGINT) AS item_count,
+           count(*) FILTER (WHERE total >= 600) AS trans_count
+    FROM valid_purchases
+    WHERE total >= 200
+    GROUP BY 1, 2
+), running AS (
+    SELECT *,
+           CAST(sum(item_count) OVER (PARTITION BY cust_id ORDER BY day_start) AS BIGINT) AS items_to_date,
+           CAST(sum(trans_count) OVER (PARTITION BY cust_id ORDER BY day_start) AS BIGINT) AS trans_to_date
+    FROM daily
+)
+SELECT cust_id, day_start, item_count, trans_count, items_to_date, trans_to_date,
+       coalesce(trans_to_date > 0 AND trans_to_date * 5 < items_to_date, false) AS selected_to_date
+FROM running
+"""
