@@ -22,11 +22,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillgrid.operators.reports import first_rows
+from tillgrid.sources.tables import PURCHASE_FIELDS
+
 LOW = 200
 HIGH = 600
 FACTOR = 5
 
-PURCHASE_FIELDS = ["trans_id", "cust_id", "total", "num_items", "description"]
 
 
 def passes(t: float, total: str | Column = "total") -> Column:
@@ -271,7 +273,7 @@ def basket_stats_selected_customers(
 
 def preview(tx: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows in the total order of all five columns, ascending, NULL first."""
-    return tx.orderBy(*[F.asc_nulls_first(c) for c in PURCHASE_FIELDS]).limit(n)
+    return first_rows(tx.select(*PURCHASE_FIELDS), n, by=PURCHASE_FIELDS)
 
 
 class TransactionReport(NamedTuple):

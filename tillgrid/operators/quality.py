@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PURCHASE_FIELDS = ["trans_id", "cust_id", "total", "num_items", "description"]
+from tillgrid.sources.tables import PURCHASE_FIELDS
+
 
 
 def distinct_transactions(tx: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.functions.parsing import finite_decimal, whole_number
+from tillgrid.sources.tables import PURCHASE_FIELDS
 
 _FIELDS = "_fields"
 
@@ -100,9 +101,6 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-PURCHASE_FIELDS = ["trans_id", "cust_id", "total", "num_items", "description"]
-
-
 def valid_purchases(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Typed purchase rows of the valid parsed lines, with the ``keep`` columns first."""
     return parsed.where(F.col("is_valid")).select(*keep, *PURCHASE_FIELDS)

@@ -18,6 +18,7 @@ PURCHASE_COLUMNS = [
     ("num_items", "bigint"),
     ("description", "string"),
 ]
+PURCHASE_FIELDS = [name for name, _ in PURCHASE_COLUMNS]
 POINT_COLUMNS = [("x", "int"), ("y", "int")]
 LINE_COLUMNS = [
     ("line_id", "bigint"),
