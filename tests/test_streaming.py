@@ -95,3 +95,16 @@ def test_replayed_batch_is_written_once(spark, scratch):
     write(spark.createDataFrame([(1, 11)], "k bigint, v bigint"), 1)
     current = sorted(tuple(r) for r in latest_per_key(spark, table, first.schema, ["k"]).collect())
     assert current == [(1, 11), (2, 20)]
+
+
+ODD_CASES = [
+    (jobs.stream_transaction_report, sql.CUSTOMERS_SELECTED_FROM_PURCHASE_LINES, False),
+    (jobs.stream_distinct_purchase_lines, sql.FIRST_LINE_OF_EACH_TEXT, False),
+    (jobs.stream_hourly_malformed, sql.HOURLY_MALFORMED_LINES, False),
+    (jobs.stream_top_dense_cells, sql.TOP_50_DENSE_CELLS_FROM_POINT_LINES, True),
+]
+
+
+@pytest.mark.parametrize("job,reference,ordered", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows(spark, odd, job, reference, ordered):
+    assert_same_rows(job(spark, odd), reference, odd, ordered=ordered, rel=1e-9)
