@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tillgrid.__main__ import job_catalog
 from tillgrid.operators import cells
 from tillgrid.operators import purchases as ops
 from tillgrid.plans import feed_jobs, grid_jobs, purchase_jobs
@@ -19,23 +22,16 @@ def _formatted(df) -> str:
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
-def test_no_python_or_cartesian_products(spark, sf0001):
-    for job in (
-        purchase_jobs.customers_below_ratio,
-        purchase_jobs.basket_stats_selected_customers,
-        purchase_jobs.selection_threshold_sweep,
-        purchase_jobs.top_customers_by_rows,
-        grid_jobs.relative_density,
-        grid_jobs.neighbor_populations_all,
-        grid_jobs.grid_summary,
-        grid_jobs.cell_population_ranks,
-        feed_jobs.transaction_report,
-        feed_jobs.density_report,
-        feed_jobs.merge_feed_into_purchases,
-    ):
-        text = _formatted(job(spark, sf0001))
-        for word in FORBIDDEN:
-            assert word not in text, (job.__name__, word)
+BATCH_JOBS = sorted(
+    (name, fn) for name, fn in job_catalog().items() if fn.__module__ != "tillgrid.streaming.jobs"
+)
+
+
+@pytest.mark.parametrize("name,job", BATCH_JOBS, ids=[n for n, _ in BATCH_JOBS])
+def test_no_python_or_cartesian_products(spark, sf0001, name, job):
+    text = _formatted(job(spark, sf0001))
+    for word in FORBIDDEN:
+        assert word not in text, (name, word)
 
 
 def test_filter_and_columns_reach_the_scan(spark, sf0001):
