@@ -103,6 +103,12 @@ def test_decimal_sums_do_not_depend_on_partitioning(spark, sf001):
     assert a == b.collect()
 
 
+def test_decimal_sums_refuse_totals_they_cannot_hold(spark):
+    df = spark.createDataFrame([(1, 1, 1e20, 1, "x"), (2, 1, 300.0, 1, "y")], SCHEMA)
+    with pytest.raises(Exception, match="out of decimal range"):
+        ops.total_stats_by_item_count(df, decimal_scale=2).collect()
+
+
 def test_regression_matches_least_squares(hand):
     import numpy as np
 
