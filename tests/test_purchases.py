@@ -153,3 +153,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, reference, ordered):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), reference, data_dir, ordered=ordered, rel=1e-9)
+
+
+def test_empty_input(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    report = ops.transaction_report(empty)
+    assert all(df.count() == 0 for df in report)
+    sweep = ops.selection_threshold_sweep(empty).collect()
+    assert len(sweep) == 36 and all(r.selected_customers == 0 for r in sweep)
+    assert ops.basket_stats_selected_customers(empty).count() == 0
+    assert quality.duplicate_transactions(empty).count() == 0
+    from tillgrid.operators.models import linear_fit
+
+    assert [tuple(r) for r in linear_fit(empty, "num_items", "total").collect()] == [(0, None, None, None)]
