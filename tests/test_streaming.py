@@ -1,4 +1,4 @@
-"""Streaming jobs: final results equal the batch reference, and restarts neither lose nor repeat lines."""
+"""Streaming jobs: final results equal the batch reference SQL, and restarts neither lose nor repeat lines."""
 
 from __future__ import annotations
 

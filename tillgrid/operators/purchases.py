@@ -49,7 +49,7 @@ def filter_min_total(tx: DataFrame, min_total: float = LOW) -> DataFrame:
 def total_stats_by_item_count(tx: DataFrame, decimal_scale: int | None = None) -> DataFrame:
     """Per num_items: sum_total, avg_total, min_total, max_total, ordered by num_items (NULL first).
 
-    Feed it the rows of interest (the reference report uses rows passing 200).
+    Feed it the rows of interest (the purchase report uses rows passing 200).
     Sums of doubles depend on the order rows are added in. With ``decimal_scale``
     each total is rounded half away from zero to that many places and summed as
     an exact ``decimal(18, scale)``, so the sum is the same under any
