@@ -157,6 +157,41 @@ def customer_ratio_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_customer_ratio(read_purchase_lines(spark, data_dir))
 
 
+def arrival_gaps(lines: DataFrame, gap_hours: int = 1) -> DataFrame:
+    """Per landed file, every gap of more than ``gap_hours`` between consecutive arrivals.
+
+    Columns: source_file, gap_start (last arrival before the gap), gap_end (first
+    arrival after it), gap_seconds. Arrivals within one bucket of ``gap_hours``
+    are less than ``gap_hours`` apart, so every longer gap lies between two
+    consecutive non-empty buckets of a file. Lines are therefore reduced to the
+    first and last arrival per (file, bucket), with partial aggregation, and the
+    window that pairs consecutive buckets holds one row per bucket in which the
+    file received lines, however many lines a file has.
+    """
+    width = f"{gap_hours} hours"
+    buckets = lines.groupBy("source_file", F.window("received_at", width).start.alias("_bucket")).agg(
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last")
+    )
+    in_file = Window.partitionBy("source_file").orderBy("_bucket")
+    paired = buckets.select(
+        "source_file",
+        F.lag("_last").over(in_file).alias("gap_start"),
+        F.col("_first").alias("gap_end"),
+    )
+    micros = F.unix_micros(F.col("gap_end")) - F.unix_micros(F.col("gap_start"))
+    return paired.where(micros > gap_hours * 3_600_000_000).select(
+        "source_file", "gap_start", "gap_end", (micros / 1_000_000).alias("gap_seconds")
+    )
+
+
+def feed_stall_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than an hour between arrivals within each landed file of both feeds, to spot
+    stalled or interrupted deliveries (feed is 'purchases' or 'points')."""
+    purchases = arrival_gaps(read_purchase_lines(spark, data_dir)).select(F.lit("purchases").alias("feed"), "*")
+    points = arrival_gaps(read_point_lines(spark, data_dir)).select(F.lit("points").alias("feed"), "*")
+    return purchases.unionByName(points)
+
+
 def file_audit(parsed: DataFrame, grid: Grid | None = None) -> DataFrame:
     """Per source_file: lines, valid_lines, malformed_lines, [out_of_grid_lines,]
     first_received_at, last_received_at. One aggregate over the parsed lines."""

@@ -244,3 +244,19 @@ SELECT cust_id, day_start, item_count, trans_count, items_to_date, trans_to_date
        coalesce(trans_to_date > 0 AND trans_to_date * 5 < items_to_date, false) AS selected_to_date
 FROM running
 """
+
+ARRIVAL_GAPS_OVER_AN_HOUR = """
+WITH arrivals AS (
+    SELECT 'purchases' AS feed, source_file, received_at FROM purchase_lines
+    UNION ALL
+    SELECT 'points' AS feed, source_file, received_at FROM point_lines
+), ordered AS (
+    SELECT feed, source_file, received_at,
+           lag(received_at) OVER (PARTITION BY feed, source_file ORDER BY received_at) AS previous
+    FROM arrivals
+)
+SELECT feed, source_file, previous AS gap_start, received_at AS gap_end,
+       (epoch_us(received_at) - epoch_us(previous)) / 1000000 AS gap_seconds
+FROM ordered
+WHERE epoch_us(received_at) - epoch_us(previous) > 3600000000
+"""
