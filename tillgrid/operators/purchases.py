@@ -30,7 +30,6 @@ HIGH = 600
 FACTOR = 5
 
 
-
 def passes(t: float, total: str | Column = "total") -> Column:
     """True when the total is at least ``t``; false for NaN and NULL (unknown) for NULL totals.
 
