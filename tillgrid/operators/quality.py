@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillgrid.sources.tables import PURCHASE_FIELDS
 
 
-
 def distinct_transactions(tx: DataFrame) -> DataFrame:
     """One row per distinct row over all five columns (hash aggregate, partial before the shuffle)."""
     return tx.select(*PURCHASE_FIELDS).distinct()

@@ -57,7 +57,8 @@ WHERE NOT coalesce(x BETWEEN 1 AND 10000 AND y BETWEEN 0 AND 999, false)
 POPULATION_PER_CELL = "WITH " + _BINNED + "SELECT CAST(cell_id AS BIGINT) AS cell_id, population FROM cells"
 
 NEIGHBORS_OF_OCCUPIED_CELLS = (
-    "WITH " + _BINNED + "SELECT CAST(cell_id AS BIGINT) AS cell_id, CAST(neighbor_id AS BIGINT) AS neighbor_id FROM slots"
+    "WITH " + _BINNED
+    + "SELECT CAST(cell_id AS BIGINT) AS cell_id, CAST(neighbor_id AS BIGINT) AS neighbor_id FROM slots"
 )
 
 OCCUPIED_NEIGHBOR_PAIRS = (

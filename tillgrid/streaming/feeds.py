@@ -34,7 +34,9 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+def line_stream(
+    spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The raw lines of a feed as a streaming DataFrame."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
@@ -42,11 +44,15 @@ def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int
     return reader.parquet(stream_path(lines_path))
 
 
-def purchase_line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+def purchase_line_stream(
+    spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Purchase lines, parsed (see :func:`tillgrid.sources.lines.parse_purchase_lines`)."""
     return parse_purchase_lines(line_stream(spark, lines_path, max_files_per_trigger))
 
 
-def point_line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+def point_line_stream(
+    spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Point lines, parsed (see :func:`tillgrid.sources.lines.parse_point_lines`)."""
     return parse_point_lines(line_stream(spark, lines_path, max_files_per_trigger))

@@ -314,7 +314,8 @@ def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, g
         write_snapshot(cells.top_dense_cells(cells.relative_density(batch, grid), k), batch_id)
 
     make_dirs(spark, table)
-    ranking = start_available(pops.writeStream.outputMode("complete").foreachBatch(rank), _checkpoint(out_dir, "top_cells"))
+    writer = pops.writeStream.outputMode("complete").foreachBatch(rank)
+    ranking = start_available(writer, _checkpoint(out_dir, "top_cells"))
     finish(ranking, *aside)
     schema = StructType.fromDDL("cell_id bigint, population bigint, density double")
     return cells.top_dense_cells(latest_batch(spark, table, schema), k)
