@@ -108,3 +108,11 @@ ODD_CASES = [
 @pytest.mark.parametrize("job,reference,ordered", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_odd_rows(spark, odd, job, reference, ordered):
     assert_same_rows(job(spark, odd), reference, odd, ordered=ordered, rel=1e-9)
+
+
+def test_stream_paths_match_exactly_themselves():
+    from tillgrid.streaming.feeds import stream_path
+
+    assert stream_path("/data/purchase_lines.parquet") == "/data/purchase_lines.parque[t]"
+    assert stream_path("/data/feed/") == "/data/fee[d]"
+    assert stream_path("/data/feed/*.parquet") == "/data/feed/*.parquet"
