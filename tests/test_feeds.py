@@ -23,6 +23,7 @@ CASES = [
     (jobs.cell_density_by_day, sql.DAILY_CELL_DENSITY_FROM_POINT_LINES, False),
     (jobs.customer_ratio_by_day, sql.DAILY_CUSTOMER_RATIO_FROM_PURCHASE_LINES, False),
     (jobs.feed_stall_report, sql.ARRIVAL_GAPS_OVER_AN_HOUR, False),
+    (jobs.late_feed_lines, sql.LINES_MORE_THAN_AN_HOUR_LATE, False),
 ]
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
 from tillgrid.operators import cells
 from tillgrid.operators import purchases as ops
+from tillgrid.operators.sequences import max_before
 from tillgrid.plans.workspace import new_run_dir
 from tillgrid.sources.lines import (
     PURCHASE_FIELDS,
@@ -192,6 +193,27 @@ def feed_stall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.unionByName(points)
 
 
+def late_lines(lines: DataFrame, late_hours: int = 1) -> DataFrame:
+    """Lines stamped more than ``late_hours`` before the latest arrival among earlier line_ids
+    of the same file: line_id, source_file, received_at, latest_before, late_seconds."""
+    stamped = max_before(
+        lines.select("line_id", "source_file", "received_at"), "source_file", "line_id", "received_at",
+        "latest_before",
+    )
+    micros = F.unix_micros(F.col("latest_before")) - F.unix_micros(F.col("received_at"))
+    return stamped.where(micros > late_hours * 3_600_000_000).select(
+        "line_id", "source_file", "received_at", "latest_before", (micros / 1_000_000).alias("late_seconds")
+    )
+
+
+def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of both feeds that arrived more than an hour late relative to earlier lines of
+    their file, to measure delayed delivery (feed is 'purchases' or 'points')."""
+    purchases = late_lines(read_purchase_lines(spark, data_dir)).select(F.lit("purchases").alias("feed"), "*")
+    points = late_lines(read_point_lines(spark, data_dir)).select(F.lit("points").alias("feed"), "*")
+    return purchases.unionByName(points)
+
+
 def file_audit(parsed: DataFrame, grid: Grid | None = None) -> DataFrame:
     """Per source_file: lines, valid_lines, malformed_lines, [out_of_grid_lines,]
     first_received_at, last_received_at. One aggregate over the parsed lines."""

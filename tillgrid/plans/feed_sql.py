@@ -260,3 +260,19 @@ SELECT feed, source_file, previous AS gap_start, received_at AS gap_end,
 FROM ordered
 WHERE epoch_us(received_at) - epoch_us(previous) > 3600000000
 """
+
+LINES_MORE_THAN_AN_HOUR_LATE = """
+WITH arrivals AS (
+    SELECT 'purchases' AS feed, line_id, source_file, received_at FROM purchase_lines
+    UNION ALL
+    SELECT 'points' AS feed, line_id, source_file, received_at FROM point_lines
+), stamped AS (
+    SELECT *, max(received_at) OVER (PARTITION BY feed, source_file ORDER BY line_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+    FROM arrivals
+)
+SELECT feed, line_id, source_file, received_at, latest_before,
+       (epoch_us(latest_before) - epoch_us(received_at)) / 1000000 AS late_seconds
+FROM stamped
+WHERE epoch_us(latest_before) - epoch_us(received_at) > 3600000000
+"""
