@@ -24,6 +24,7 @@ CASES = [
     (jobs.customer_ratio_by_day, sql.DAILY_CUSTOMER_RATIO_FROM_PURCHASE_LINES, False),
     (jobs.feed_stall_report, sql.ARRIVAL_GAPS_OVER_AN_HOUR, False),
     (jobs.late_feed_lines, sql.LINES_MORE_THAN_AN_HOUR_LATE, False),
+    (jobs.customer_first_selection_day, sql.FIRST_DAY_EACH_CUSTOMER_MET_THE_RULE, False),
 ]
 
 

@@ -158,6 +158,15 @@ def customer_ratio_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_customer_ratio(read_purchase_lines(spark, data_dir))
 
 
+def customer_first_selection_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer the ratio rule selects on some day's running totals of the purchase feed:
+    cust_id and first_selected_day, the first UTC day on which the rule held."""
+    daily = daily_customer_ratio(read_purchase_lines(spark, data_dir))
+    return daily.where(F.col("selected_to_date")).groupBy("cust_id").agg(
+        F.min("day_start").alias("first_selected_day")
+    )
+
+
 def arrival_gaps(lines: DataFrame, gap_hours: int = 1) -> DataFrame:
     """Per landed file, every gap of more than ``gap_hours`` between consecutive arrivals.
 

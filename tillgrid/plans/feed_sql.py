@@ -276,3 +276,24 @@ SELECT feed, line_id, source_file, received_at, latest_before,
 FROM stamped
 WHERE epoch_us(latest_before) - epoch_us(received_at) > 3600000000
 """
+
+FIRST_DAY_EACH_CUSTOMER_MET_THE_RULE = "WITH " + _PARSED_PURCHASES + """
+, daily AS (
+    SELECT cust_id,
+           date_trunc('day', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS day_start,
+           sum(num_items) FILTER (WHERE total >= 200) AS item_count,
+           count(*) FILTER (WHERE total >= 600) AS trans_count
+    FROM valid_purchases
+    WHERE total >= 200
+    GROUP BY 1, 2
+), running AS (
+    SELECT cust_id, day_start,
+           sum(item_count) OVER (PARTITION BY cust_id ORDER BY day_start) AS items_to_date,
+           sum(trans_count) OVER (PARTITION BY cust_id ORDER BY day_start) AS trans_to_date
+    FROM daily
+)
+SELECT cust_id, min(day_start) AS first_selected_day
+FROM running
+WHERE trans_to_date > 0 AND trans_to_date * 5 < items_to_date
+GROUP BY cust_id
+"""
