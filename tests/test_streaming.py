@@ -85,10 +85,10 @@ def test_running_totals_continue_after_restart(spark, sf0001, scratch):
 
 
 def test_replayed_batch_is_written_once(spark, scratch):
-    from tillgrid.streaming.sinks import batch_partition_writer, latest_per_key
+    from tillgrid.streaming.sinks import batch_attempt_writer, latest_per_key
 
     table = f"{scratch}/changes"
-    write = batch_partition_writer(table)
+    write = batch_attempt_writer(table)
     first = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v bigint")
     write(first, 0)
     write(first, 0)

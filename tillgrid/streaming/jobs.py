@@ -29,15 +29,14 @@ from tillgrid.sources.tables import table_path
 from tillgrid.streaming.feeds import FILES_PER_BATCH, point_line_stream, purchase_line_stream
 from tillgrid.streaming.sinks import (
     append_to_files,
-    batch_partition_writer,
+    batch_attempt_writer,
     finish,
     latest_batch,
     latest_per_key,
-    make_dirs,
+    read_batches,
     run_available,
     start_available,
     update_changes,
-    with_batch_id,
 )
 
 HOUR = "1 hour"
@@ -60,7 +59,7 @@ def _running(spark: SparkSession, aggregate: DataFrame, out_dir: str, name: str,
              *alongside: StreamingQuery) -> DataFrame:
     """Runs a running aggregate (with the queries started ``alongside`` it) and returns its current values."""
     table = f"{out_dir}/{name}"
-    finish(update_changes(spark, aggregate, table, _checkpoint(out_dir, name)), *alongside)
+    finish(update_changes(aggregate, table, _checkpoint(out_dir, name)), *alongside)
     return latest_per_key(spark, table, aggregate.schema, keys)
 
 
@@ -72,21 +71,20 @@ def _land(spark: SparkSession, parsed: DataFrame, typed: Callable[[DataFrame], D
     """Streams the typed rows of the valid lines to ``out_dir/<name>`` and malformed lines to
     ``out_dir/malformed``, one ``batch_id=N`` folder per micro-batch; returns the typed table."""
     table, quarantine = f"{out_dir}/{name}", f"{out_dir}/malformed"
+    write_typed, write_malformed = batch_attempt_writer(table), batch_attempt_writer(quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch id overwrites its own folders, so no line lands twice
+        # each attempt writes new folders; readers take one finished attempt per batch
         batch.persist()
         try:
-            typed(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            malformed_lines(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            write_typed(typed(batch), batch_id)
+            write_malformed(malformed_lines(batch), batch_id)
         finally:
             batch.unpersist()
 
-    make_dirs(spark, table)
-    make_dirs(spark, quarantine)
     run_available(parsed.writeStream.foreachBatch(write), _checkpoint(out_dir, "landing"))
     schema = typed(parsed).schema
-    return spark.read.schema(with_batch_id(schema)).parquet(table).select(*schema.names)
+    return read_batches(spark, table, schema).select(*schema.names)
 
 
 def land_purchase_lines(spark: SparkSession, lines_path: str, out_dir: str,
@@ -220,17 +218,16 @@ def distinct_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
     )
     columns = ["line_id", *PURCHASE_FIELDS]
     table = f"{out_dir}/distinct_lines"
-    write_new = batch_partition_writer(table)
+    write_new = batch_attempt_writer(table)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("first_seen") == F.col("last_seen"))
         write_new(new.select(*[F.col(f"first.{c}").alias(c) for c in columns]), batch_id)
 
-    make_dirs(spark, table)
     writer = firsts.writeStream.outputMode("update").foreachBatch(deliver)
     finish(start_available(writer, _checkpoint(out_dir, "distinct_lines")), quarantine)
     schema = _valid(parsed).select(*columns).schema
-    return spark.read.schema(with_batch_id(schema)).parquet(table).select(*columns)
+    return read_batches(spark, table, schema).select(*columns)
 
 
 def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,
@@ -308,12 +305,11 @@ def top_dense_cells_stream(spark: SparkSession, lines_path: str, out_dir: str, g
     pts, aside = _in_grid_points(spark, lines_path, out_dir, grid, max_files_per_trigger)
     pops = pts.groupBy("cell_id").agg(F.count(F.lit(1)).alias("population"))
     table = f"{out_dir}/top_cells"
-    write_snapshot = batch_partition_writer(table)
+    write_snapshot = batch_attempt_writer(table)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         write_snapshot(cells.top_dense_cells(cells.relative_density(batch, grid), k), batch_id)
 
-    make_dirs(spark, table)
     writer = pops.writeStream.outputMode("complete").foreachBatch(rank)
     ranking = start_available(writer, _checkpoint(out_dir, "top_cells"))
     finish(ranking, *aside)

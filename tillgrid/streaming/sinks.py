@@ -6,10 +6,13 @@ Two kinds of output are used:
   of every finished batch, so readers never see a partial batch and a replayed
   batch is not written twice.
 * Running aggregates are emitted in update mode: each micro-batch yields only
-  the keys it changed, with their new totals. ``foreachBatch`` writes them to
-  the batch's own folder ``batch_id=N``, replacing whatever a failed earlier
-  attempt of the same batch left there, so a replay after a crash is harmless.
-  The current value of a key is its row of the highest batch id.
+  the keys it changed, with their new totals. ``foreachBatch`` writes every
+  attempt of a batch to a new folder ``batch_id=N/attempt=<id>``; nothing is
+  ever deleted. Spark marks a finished write with ``_SUCCESS``, and readers take
+  one finished attempt per batch (the smallest id). A batch replayed after a
+  crash produces the same rows as the attempt it repeats, so whichever is read,
+  each change counts once. The current value of a key is its row of the
+  highest batch id.
 
 Queries run with ``availableNow``: they process everything that has landed, in
 as many micro-batches as the source limits allow, and then stop. Run again with
@@ -18,12 +21,13 @@ the same checkpoint, they take only what landed since.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -42,23 +46,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     finish(start_available(writer, checkpoint))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Creates a folder (and its parents) through the cluster's file system API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
 def append_to_files(rows: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Starts appending the rows of a streaming DataFrame to a Parquet table through the file sink."""
     return start_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
 
 
-def batch_partition_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``table/batch_id=<id>`` (replacing it)."""
+def batch_attempt_writer(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each attempt of a micro-batch to a new
+    ``table/batch_id=<id>/attempt=<random id>`` folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -67,10 +65,36 @@ def with_batch_id(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
 
 
-def update_changes(spark: SparkSession, aggregate: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def finished_attempts(spark: SparkSession, table: str) -> list[str]:
+    """One finished attempt folder per batch of ``table``: the smallest attempt id with ``_SUCCESS``.
+
+    Only file names are listed (one marker per attempt), on the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[str, tuple[str, str]] = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent()
+        batch, attempt = folder.getParent().getName(), folder.getName()
+        if batch not in chosen or attempt < chosen[batch][0]:
+            chosen[batch] = (attempt, folder.toString())
+    return sorted(path for _, path in chosen.values())
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of every batch of ``table`` (one finished attempt each), with their batch_id."""
+    paths = finished_attempts(spark, table)
+    full = StructType(list(with_batch_id(schema).fields) + [StructField("attempt", StringType(), True)])
+    if not paths:
+        return spark.createDataFrame([], with_batch_id(schema))
+    rows = spark.read.schema(full).option("basePath", table).parquet(*paths)
+    return rows.select(*schema.names, "batch_id")
+
+
+def update_changes(aggregate: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Starts a streaming aggregate in update mode that writes the changed keys of each batch."""
-    make_dirs(spark, table)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(batch_partition_writer(table))
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(batch_attempt_writer(table))
     return start_available(writer, checkpoint)
 
 
@@ -80,7 +104,7 @@ def latest_per_key(spark: SparkSession, table: str, schema: StructType, keys: li
     ``max_by`` aggregates partially before the shuffle, so this is one pass
     over the changes.
     """
-    changes = spark.read.schema(with_batch_id(schema)).parquet(table)
+    changes = read_batches(spark, table, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -88,6 +112,6 @@ def latest_per_key(spark: SparkSession, table: str, schema: StructType, keys: li
 
 def latest_batch(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The rows of the highest batch id of a table of per-batch snapshots."""
-    snapshots = spark.read.schema(with_batch_id(schema)).parquet(table)
+    snapshots = read_batches(spark, table, schema)
     last = snapshots.agg(F.max("batch_id")).scalar()
     return snapshots.where(F.col("batch_id") == last).select(*schema.names)
