@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
 from tillgrid.functions.grid import DEFAULT_GRID
-from tillgrid.operators import cells, estimates, models, regions
+from tillgrid.operators import cells, models, regions
 from tillgrid.plans import grid_jobs, purchase_jobs
 
 

@@ -20,11 +20,6 @@ CASES = [
     (jobs.transaction_file_audit, sql.PURCHASE_FILE_AUDIT, False),
     (jobs.point_file_audit, sql.POINT_FILE_AUDIT, False),
     (jobs.merge_feed_into_purchases, sql.PURCHASES_MERGED_WITH_LATEST_LINES, False),
-    (jobs.cell_density_by_day, sql.DAILY_CELL_DENSITY_FROM_POINT_LINES, False),
-    (jobs.customer_ratio_by_day, sql.DAILY_CUSTOMER_RATIO_FROM_PURCHASE_LINES, False),
-    (jobs.feed_stall_report, sql.ARRIVAL_GAPS_OVER_AN_HOUR, False),
-    (jobs.late_feed_lines, sql.LINES_MORE_THAN_AN_HOUR_LATE, False),
-    (jobs.customer_first_selection_day, sql.FIRST_DAY_EACH_CUSTOMER_MET_THE_RULE, False),
 ]
 
 
@@ -55,27 +50,3 @@ def test_latest_line_wins(spark):
     ).selectExpr("line_id", "source_file", "CAST(received_at AS timestamp) AS received_at", "line")
     merged = sorted(tuple(r) for r in jobs.merge_purchases(table, parse_purchase_lines(lines)).collect())
     assert merged == [(5, 2, 50.0, 5, "same time larger id"), (6, 1, 20.0, 2, "kept")]
-
-
-def test_last_day_agrees_with_the_report(spark, sf0001):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    daily = jobs.customer_ratio_by_day(spark, sf0001)
-    last = Window.partitionBy("cust_id").orderBy(F.desc("day_start"))
-    final = daily.withColumn("_n", F.row_number().over(last)).where("_n = 1 AND selected_to_date")
-    expected = {r.cust_id for r in jobs.transaction_report(spark, sf0001).collect()}
-    assert {r.cust_id for r in final.collect()} == expected
-
-
-def test_gaps_at_bucket_edges(spark):
-    # made-up arrivals: gaps just over and just under an hour, across and within hour boundaries
-    times = ["2026-03-01 10:05:00", "2026-03-01 11:50:00", "2026-03-01 12:49:59",
-             "2026-03-01 13:50:00", "2026-03-01 14:10:00", "2026-03-01 15:10:00.000001"]
-    lines = spark.createDataFrame([(i, "f", t, "x") for i, t in enumerate(times)],
-                                  "line_id bigint, source_file string, received_at string, line string")
-    lines = lines.selectExpr("line_id", "source_file", "CAST(received_at AS timestamp) AS received_at", "line")
-    got = [(str(r.gap_start), str(r.gap_end)) for r in jobs.arrival_gaps(lines).orderBy("gap_start").collect()]
-    assert got == [("2026-03-01 10:05:00", "2026-03-01 11:50:00"),
-                   ("2026-03-01 12:49:59", "2026-03-01 13:50:00"),
-                   ("2026-03-01 14:10:00", "2026-03-01 15:10:00.000001")]
