@@ -11,6 +11,7 @@ from tillgrid.plans import feed_sql as sql
 
 CASES = [
     (jobs.cell_density_by_day, sql.DAILY_CELL_DENSITY_FROM_POINT_LINES),
+    (jobs.cell_density_change, sql.DAILY_CELL_DENSITY_CHANGE_FROM_POINT_LINES),
     (jobs.customer_ratio_by_day, sql.DAILY_CUSTOMER_RATIO_FROM_PURCHASE_LINES),
     (jobs.customer_first_selection_day, sql.FIRST_DAY_EACH_CUSTOMER_MET_THE_RULE),
     (jobs.feed_stall_report, sql.ARRIVAL_GAPS_OVER_AN_HOUR),

@@ -11,7 +11,7 @@ def test_catalog_holds_the_jobs():
                  "load_points_table", "sql_over_views", "kmeans_point_clusters"):
         assert name in catalog
     assert "customer_ratio_stream" not in catalog
-    assert len(catalog) == 72
+    assert len(catalog) == 73
 
 
 def test_runs_a_job_to_parquet(spark, sf0001, scratch):

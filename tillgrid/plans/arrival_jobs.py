@@ -41,6 +41,25 @@ def cell_density_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_cell_density(read_point_lines(spark, data_dir))
 
 
+def cell_density_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occupied cell and day of arrival: density, the density on the cell's previous day
+    with points, and the change, to flag cells whose clustering moves fast.
+
+    The lag runs over each cell's days, so a window holds one row per day the
+    cell received points.
+    """
+    daily = daily_cell_density(read_point_lines(spark, data_dir))
+    by_day = Window.partitionBy("cell_id").orderBy("day_start")
+    previous = F.lag("density").over(by_day)
+    return daily.select(
+        "day_start",
+        "cell_id",
+        "density",
+        previous.alias("previous_density"),
+        (F.col("density") - previous).alias("density_change"),
+    )
+
+
 def daily_customer_ratio(lines: DataFrame, low: float = ops.LOW, high: float = ops.HIGH,
                          factor: int = ops.FACTOR) -> DataFrame:
     """Per customer and UTC day of arrival with a valid line passing low: the day's item_count

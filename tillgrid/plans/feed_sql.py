@@ -297,3 +297,12 @@ FROM running
 WHERE trans_to_date > 0 AND trans_to_date * 5 < items_to_date
 GROUP BY cust_id
 """
+
+DAILY_CELL_DENSITY_CHANGE_FROM_POINT_LINES = (
+    "WITH daily AS (" + DAILY_CELL_DENSITY_FROM_POINT_LINES + ")\n"
+    + """SELECT day_start, cell_id, density,
+       lag(density) OVER (PARTITION BY cell_id ORDER BY day_start) AS previous_density,
+       density - lag(density) OVER (PARTITION BY cell_id ORDER BY day_start) AS density_change
+FROM daily
+"""
+)
