@@ -3,9 +3,10 @@
 1. Every text gets a sketch (see ``dart_sketch``) and one key per band of it.
    Equal texts are one text from here on, however many copies there are.
 2. Texts that share a key are candidates. Instead of pairing all of them, each is
-   compared with the key's leader, the text that meets most others: copies of one
-   original lie nearest to it. Further rounds choose other leaders among the
-   texts not yet joined to the rest, until a round joins nothing new.
+   compared with two leaders of the key: first the text that meets most others, as
+   copies of one original lie nearest to it, then one picked at random among those
+   that are not linked with the first. A text has up to 20 keys and so meets up to
+   20 second leaders.
 3. A pair is linked if the weighted Jaccard similarity of its five-word shingles
    is 0.8 or more, counted exactly from the texts.
 4. Connected texts form a class, named by its smallest doc_id.
@@ -19,7 +20,6 @@ are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -105,38 +105,17 @@ def link_texts(documents: DataFrame, sketches: DataFrame, similarity: float = SI
     cells = stored(cells.dropDuplicates(["text_hash"]), job)
     members = stored(members.join(wanted.select("text_hash", "meets"), "text_hash"), job)
 
-    labelled = members.withColumn("label", F.col("text_hash"))
-    found: list[DataFrame] = []
-    compared: list[DataFrame] = []
-    labels = None
-    while True:
-        turn = len(found)
-        order = F.struct("meets", "text_hash", "label")
-        chief = F.max(order).alias("chief")
-        if turn:  # a text that is not joined to the key's first leader leads, a different one for each key and round
-            chiefs = stored(labelled.groupBy("key").agg(chief).select("key", F.col("chief.label").alias("main")), job)
-            rest = labelled.join(chiefs, "key").where("label != main")
-            order = F.struct(F.xxhash64("text_hash", "key", F.lit(turn)).alias("meets"), "text_hash", "label")
-            leaders = rest.groupBy("key").agg(F.max(order).alias("chief"))
-        else:
-            leaders = labelled.groupBy("key").agg(chief)
-        leaders = stored(leaders.select("key", F.col("chief.text_hash").alias("leader"), F.col("chief.label").alias("led")), job)
-        pairs = labelled.join(leaders, "key").where("label != led").select(
-            F.least("text_hash", "leader").alias("a"), F.greatest("text_hash", "leader").alias("b")
-        ).distinct()
-        for earlier in compared:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = stored(pairs, job)
-        new = stored(similar_pairs(pairs, cells, similarity), job)
-        if new.isEmpty() and turn:
-            return labels
-        compared.append(pairs)
-        found.append(new)
-        labels = connected(reduce(DataFrame.union, found), job)
-        named = labels.select(F.col("node").alias("text_hash"), F.col("label").alias("joined"))
-        labelled = stored(
-            members.join(named, "text_hash", "left").withColumn("label", F.coalesce("joined", "text_hash")).drop("joined"), job
-        )
+    chief = F.max(F.struct("meets", "text_hash")).alias("chief")
+    first = stored(members.groupBy("key").agg(chief).select("key", F.col("chief.text_hash").alias("leader")), job)
+    led = stored(members.select("key", "text_hash").join(first, "key").where("text_hash != leader"), job)
+    pair = [F.col("text_hash").alias("a"), F.col("leader").alias("b")]
+    links = stored(similar_pairs(led.select(*pair).distinct(), cells, similarity), job)
+
+    apart = led.join(links, (led.text_hash == links.a) & (led.leader == links.b), "left_anti")
+    picked = F.max(F.struct(F.xxhash64("text_hash", "key").alias("draw"), "text_hash")).alias("picked")
+    second = stored(apart.groupBy("key").agg(picked).select("key", F.col("picked.text_hash").alias("leader")), job)
+    pairs = led.select("key", "text_hash").join(second, "key").where("text_hash != leader").select(*pair).distinct()
+    return connected(links.union(similar_pairs(pairs, cells, similarity)), job)
 
 
 def classify(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
