@@ -2,7 +2,7 @@
 
 Lines are parsed as in a log-template tree of fixed depth: by their number of
 tokens, then by their leading tokens. Tokens with digits are variable fields
-from the start. Below a leaf, a line belongs to the template of another one if
+from the start; tokens are separated by spaces. Below a leaf, a line belongs to the template of another one if
 they differ in at most one quarter of the remaining tokens (one contiguous
 part of four), which then is a variable field too; lines of fewer than eight tokens must
 agree in all of them. A template that occurs in more than one document is
@@ -31,13 +31,13 @@ PARTS = 4
 def parsed_lines(documents: DataFrame) -> DataFrame:
     """id, text_hash, line number, leaf of the tree and hashes of the line's parts, for lines that can be dropped."""
     text_hash = F.xxhash64(whole_text())
+    masked = F.regexp_replace(whole_text(), r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
+    tokens = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), " "))
     lines = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), text_hash).alias("id"), text_hash.alias("text_hash"),
-        F.posexplode(F.split(whole_text(), "\n")).alias("line", "content"),
+        F.posexplode(tokens).alias("line", "tokens"),
     )
-    tokens = F.split(F.trim(F.regexp_replace("content", r"\S*[0-9]\S*", "<*>")), r"\s+")
-    parsed = lines.select("id", "text_hash", "line", tokens.alias("tokens")).withColumn("size", F.size("tokens"))
-    parsed = parsed.where(F.col("size") >= MIN_TOKENS)
+    parsed = lines.withColumn("size", F.size("tokens")).where(F.col("size") >= MIN_TOKENS)
     leaf = F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS))
     rest = F.col("size") - LEADING_TOKENS
     cut = [LEADING_TOKENS + 1 + F.floor(rest * i / PARTS).cast("int") for i in range(PARTS + 1)]
