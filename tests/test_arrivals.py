@@ -16,6 +16,7 @@ CASES = [
     (jobs.customer_first_selection_day, sql.FIRST_DAY_EACH_CUSTOMER_MET_THE_RULE),
     (jobs.feed_stall_report, sql.ARRIVAL_GAPS_OVER_AN_HOUR),
     (jobs.late_feed_lines, sql.LINES_MORE_THAN_AN_HOUR_LATE),
+    (jobs.customer_churn_days, sql.DAYS_BETWEEN_PURCHASES_OF_EACH_CUSTOMER),
 ]
 
 

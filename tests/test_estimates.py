@@ -142,3 +142,13 @@ def test_population_ranks_share_ties(spark):
     pops = spark.createDataFrame([(1, 5), (2, 5), (3, 7), (4, 1)], "cell_id bigint, population bigint")
     got = {r.cell_id: (r.pop_rank, r.share) for r in cells.population_ranks(pops).collect()}
     assert got == {3: (1, 7 / 18), 1: (2, 5 / 18), 2: (2, 5 / 18), 4: (4, 1 / 18)}
+
+
+def test_kmeans_centres_are_the_means_of_their_points(spark, sf0001):
+    got = grid_jobs.kmeans_point_clusters(spark, sf0001)
+    centres = np.array(sorted({(r.center_x, r.center_y) for r in got.collect()}))
+    points = spark.read.parquet(f"{sf0001}/points.parquet").where("x BETWEEN 1 AND 10000 AND y BETWEEN 0 AND 999")
+    points = points.toPandas()[["x", "y"]].to_numpy(float)
+    nearest = ((points[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    for i, centre in enumerate(centres):
+        assert np.allclose(points[nearest == i].mean(axis=0), centre, atol=0.01)

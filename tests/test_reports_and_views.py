@@ -70,3 +70,46 @@ def test_cells_and_neighbours_on_random_grids(spark, grid, points):
     assert all((b, a) in pairs for a, b in pairs)
     total = sum(r.population for r in pops.collect())
     assert total == len(expected)
+
+
+def test_existing_views_are_left_alone(spark):
+    import pytest
+
+    mine = spark.createDataFrame([(1,)], "a int")
+    mine.createOrReplaceTempView("own_rows")
+    with pytest.raises(ValueError, match="own_rows"):
+        sql_over_views(spark, "SELECT * FROM own_rows", own_rows=spark.range(5))
+    assert [r.a for r in spark.table("own_rows").collect()] == [1]
+    assert sql_over_views(spark, "SELECT * FROM some_rows", some_rows=spark.range(5)).count() == 5
+    assert not spark.catalog.tableExists("some_rows")
+    spark.catalog.dropTempView("own_rows")
+
+
+def test_decimal_means_are_the_nearest_doubles(spark, sf001):
+    from collections import defaultdict
+    from fractions import Fraction
+
+    from tillgrid.plans import purchase_jobs
+
+    cents = defaultdict(list)
+    for r in spark.read.parquet(f"{sf001}/purchases.parquet").where("total >= 200 AND NOT isnan(total)").collect():
+        cents[r.num_items].append(round(r.total * 100))
+    for r in purchase_jobs.total_stats_by_item_count_decimal(spark, sf001).collect():
+        own = cents[r.num_items]
+        assert r.avg_total == float(Fraction(sum(own), 100 * len(own)))
+
+
+def test_report_from_text_files_delivers_every_step(spark, scratch):
+    from tillgrid.plans import feed_jobs
+
+    # made-up purchases of two customers, and a header
+    for name, rows in {"a": ["trans_id,cust_id", "1,7,700,9,x"], "b": ["2,7,250,1,y", "3,8,100,2,z"]}.items():
+        spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(f"{scratch}/files/{name}")
+    lines = feed_jobs.text_lines(spark, f"{scratch}/files")
+    report = feed_jobs.run_purchase_report(lines, f"{scratch}/out")
+    aside = spark.read.parquet(f"{scratch}/out/malformed").collect()
+    assert [r.line for r in aside] == ["trans_id,cust_id"] and "/files/a/" in aside[0].source_file
+    assert sorted(r.trans_id for r in spark.read.parquet(f"{scratch}/out/at_least_low").collect()) == [1, 2]
+    results = feed_jobs.combined_results(report).groupBy("result").count()
+    assert {r.result: r["count"] for r in results.collect()} == {
+        "rows_200": 2, "rows_600": 1, "basket_stats": 2, "items_per_customer": 1, "rows_per_customer": 1, "selected": 1}

@@ -116,3 +116,50 @@ def test_stream_paths_match_exactly_themselves():
     assert stream_path("/data/purchase_lines.parquet") == "/data/purchase_lines.parque[t]"
     assert stream_path("/data/feed/") == "/data/fee[d]"
     assert stream_path("/data/feed/*.parquet") == "/data/feed/*.parquet"
+
+
+LINES = "line_id bigint, source_file string, received_at timestamp, line string"
+
+
+def _land(spark, folder, line_ids_and_texts, name):
+    """One file with made-up lines."""
+    from datetime import datetime
+
+    rows = [(i, name, datetime(2026, 3, 1, 12), text) for i, text in line_ids_and_texts]
+    spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_files_with_old_times_are_read(spark, scratch):
+    import os
+    import time
+    from pathlib import Path
+
+    feed = f"{scratch}/feed"
+    _land(spark, feed, [(1, "1,7,300,4,a")], "f1")
+    assert jobs.land_purchase_lines(spark, feed, f"{scratch}/landed").count() == 1
+    assert [r.item_count for r in jobs.items_per_customer_stream(spark, feed, f"{scratch}/items").collect()] == [4]
+    known = set(Path(feed).iterdir())
+    _land(spark, feed, [(2, "2,7,400,5,b")], "f2")
+    old = time.time() - 10 * 86400
+    for path in set(Path(feed).iterdir()) - known:
+        os.utime(path, (old, old))
+    assert jobs.land_purchase_lines(spark, feed, f"{scratch}/landed").count() == 2
+    assert [r.item_count for r in jobs.items_per_customer_stream(spark, feed, f"{scratch}/items").collect()] == [9]
+
+
+def test_repeated_text_keeps_its_smallest_line_in_any_file_order(spark, scratch):
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    _land(spark, feed, [(10, "1,7,300,4,a")], "f1")
+    jobs.distinct_lines_stream(spark, feed, out)
+    _land(spark, feed, [(3, "1,7,300,4,a"), (4, "broken")], "f2")
+    got = jobs.distinct_lines_stream(spark, feed, out).collect()
+    assert [(r.line_id, r.trans_id, r.description) for r in got] == [(3, 1, "a")]
+    assert [r.line_id for r in spark.read.parquet(f"{out}/malformed").collect()] == [4]
+
+
+def test_points_set_aside(spark, scratch):
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    _land(spark, feed, [(1, "5,5"), (2, "0,5"), (3, "x"), (4, "5,1000")], "f1")
+    assert [r.population for r in jobs.cell_populations_stream(spark, feed, out).collect()] == [1]
+    assert [r.line_id for r in spark.read.parquet(f"{out}/malformed").collect()] == [3]
+    assert sorted(r.line_id for r in spark.read.parquet(f"{out}/outside").collect()) == [2, 4]

@@ -165,6 +165,8 @@ def neighbor_populations(
     sides are bounded by the number of grid cells.
     """
     _check_mode(neighbors)
+    # the join would filter one side only; filtered alike, both sides share one aggregate of the points
+    pops = pops.where(F.col("cell_id").isNotNull())
     pairs = shift_cells(pops.select("cell_id", "population"), grid, NEIGHBOR_OFFSETS).select(
         "cell_id", "population", F.col("target_id").alias("neighbor_id")
     )

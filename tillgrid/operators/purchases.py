@@ -52,7 +52,8 @@ def total_stats_by_item_count(tx: DataFrame, decimal_scale: int | None = None) -
     Sums of doubles depend on the order rows are added in. With ``decimal_scale``
     each total is rounded half away from zero to that many places and summed as
     an exact ``decimal(18, scale)``, so the sum is the same under any
-    partitioning; the mean is that sum over the row count. A total the decimal
+    partitioning; the mean is that sum in its smallest units over the row count
+    in as many, so that it is rounded only once. A total the decimal
     cannot hold (or an infinite one) fails the job.
     """
     total = F.col("total")
@@ -65,7 +66,8 @@ def total_stats_by_item_count(tx: DataFrame, decimal_scale: int | None = None) -
         too_big = F.raise_error(F.concat(F.lit("total out of decimal range: "), total.cast("string")))
         exact = F.when(cents.isNull() & total.isNotNull(), too_big).otherwise(cents)
         sum_total = F.sum(exact).cast(f"decimal(18,{decimal_scale})")
-        avg_total = F.sum(exact).cast("double") / F.count(F.lit(1))
+        units = 10**decimal_scale
+        avg_total = (F.sum(exact) * units).cast("double") / (units * F.count(F.lit(1)))
     return (
         tx.groupBy("num_items")
         .agg(

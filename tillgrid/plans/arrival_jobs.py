@@ -163,3 +163,18 @@ def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = late_lines(read_purchase_lines(spark, data_dir)).select(F.lit("purchases").alias("feed"), "*")
     points = late_lines(read_point_lines(spark, data_dir)).select(F.lit("points").alias("feed"), "*")
     return purchases.unionByName(points)
+
+
+def customer_churn_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and UTC day with valid lines of 200 or more: the next such day and the days until then.
+
+    A customer's last day has neither, so it shows when the customer was last seen.
+    Lines are reduced to one row per customer and day before the days are put in order.
+    """
+    lines = valid_purchases(parse_purchase_lines(read_purchase_lines(spark, data_dir)), keep=("received_at",))
+    day = F.window("received_at", "1 day").start
+    days = lines.where(ops.passes(ops.LOW)).groupBy("cust_id", day.alias("start")).agg(F.count(F.lit(1)).alias("lines"))
+    day = (F.unix_seconds("start") / 86400).cast("int")
+    days = days.select("cust_id", F.date_from_unix_date(day).alias("day"))
+    next_day = F.lead("day").over(Window.partitionBy("cust_id").orderBy("day"))
+    return days.select("cust_id", "day", next_day.alias("next_day"), F.date_diff(next_day, "day").alias("gap_days"))

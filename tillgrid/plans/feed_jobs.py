@@ -7,7 +7,7 @@ malformed ones are kept aside with their line_id instead of failing the job.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,41 +27,70 @@ from tillgrid.sources.lines import (
 from tillgrid.sources.tables import read_point_lines, read_purchase_lines, read_purchases
 
 
-class PurchaseFeedReport(NamedTuple):
-    """The purchase report computed from raw lines, with the quarantined lines."""
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` written to a new folder and read back."""
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
-    purchases: DataFrame
-    malformed: DataFrame
-    report: ops.TransactionReport
 
+def run_purchase_report(lines: DataFrame, out_dir: str, low: float = ops.LOW, high: float = ops.HIGH,
+                        factor: int = ops.FACTOR) -> ops.TransactionReport:
+    """The whole purchase report from raw lines (a column ``line`` and any others).
 
-def purchase_feed_report(lines: DataFrame, low: float = ops.LOW, high: float = ops.HIGH,
-                         factor: int = ops.FACTOR) -> PurchaseFeedReport:
-    """Parses purchase lines and builds every result of the purchase report from the valid ones."""
-    parsed = parse_purchase_lines(lines)
-    tx = valid_purchases(parsed)
-    return PurchaseFeedReport(tx, malformed_lines(parsed), ops.transaction_report(tx, low, high, factor))
+    Lines are parsed once. ``out_dir`` receives the parsed lines, the malformed ones
+    with all their columns, and the six results; they are returned as read back.
+    """
+    parsed = written(parse_purchase_lines(lines), f"{out_dir}/parsed")
+    written(parsed.where(~F.col("is_valid")).select(*lines.columns), f"{out_dir}/malformed")
+    report = ops.transaction_report(parsed.where("is_valid").select(*PURCHASE_FIELDS), low, high, factor)
+    results = {name: written(frame, f"{out_dir}/{name}") for name, frame in report._asdict().items()}
+    return ops.TransactionReport(**results)
 
 
-class PointFeedReport(NamedTuple):
-    """The density report computed from raw point lines, with the lines set aside."""
+def run_point_report(lines: DataFrame, out_dir: str, grid: Grid = DEFAULT_GRID, k: int = 50,
+                     neighbors: str = "occupied") -> DataFrame:
+    """The whole density report from raw lines (a column ``line`` and any others).
 
-    points: DataFrame
-    malformed: DataFrame
-    outside: DataFrame
-    top_cells: DataFrame
+    Lines are parsed once. ``out_dir`` receives the parsed lines, the malformed ones,
+    the points outside the grid and the density of every occupied cell. Returns the
+    ``k`` densest cells in rank order.
+    """
+    parsed = written(parse_point_lines(lines), f"{out_dir}/parsed")
+    written(parsed.where(~F.col("is_valid")).select(*lines.columns), f"{out_dir}/malformed")
+    pts = parsed.where("is_valid")
+    outside = pts.where(~grid.contains(F.col("x"), F.col("y"))).drop("is_valid")
+    written(outside, f"{out_dir}/outside")
+    populations = cells.cell_populations(pts.select("x", "y"), grid)
+    densities = written(cells.relative_density(populations, grid, neighbors), f"{out_dir}/densities")
+    return cells.top_dense_cells(densities, k)
 
 
-def point_feed_report(lines: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50,
-                      neighbors: str = "occupied") -> PointFeedReport:
-    """Parses point lines and ranks the top-k cells by relative density.
+def combined_results(report: ops.TransactionReport) -> DataFrame:
+    """The six results in one table: column ``result`` names each, columns it lacks are NULL."""
+    named = {
+        "rows_200": report.at_least_low, "rows_600": report.at_least_high, "basket_stats": report.stats_by_item_count,
+        "items_per_customer": report.items_per_customer, "rows_per_customer": report.transactions_per_customer,
+        "selected": report.selected_customers,
+    }
+    frames = [frame.select(F.lit(name).alias("result"), "*") for name, frame in named.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return together.select("result", *PURCHASE_FIELDS, "sum_total", "avg_total", "min_total", "max_total", "item_count", "trans_count")
 
-    Valid points outside the grid are set aside in ``outside`` (line_id, x, y).
-    """
-    parsed = parse_point_lines(lines)
-    pts = valid_points(parsed)
-    outside = pts.where(~grid.contains(F.col("x"), F.col("y")))
-    return PointFeedReport(pts, malformed_lines(parsed), outside, cells.density_report(pts, grid, k, neighbors))
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files under ``path``, with the file each is from."""
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return files.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+
+
+def purchase_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All results of the purchase report from a folder of text files, in one table."""
+    return combined_results(run_purchase_report(text_lines(spark, data_dir), new_run_dir(spark, "purchase_report")))
+
+
+def density_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 densest cells from a folder of text files of points."""
+    return run_point_report(text_lines(spark, data_dir), new_run_dir(spark, "density_report"))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +115,13 @@ def malformed_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw purchase lines to the customers selected by the ratio rule (cust_id)."""
-    return purchase_feed_report(read_purchase_lines(spark, data_dir)).report.selected_customers
+    out_dir = new_run_dir(spark, "transaction_report")
+    return run_purchase_report(read_purchase_lines(spark, data_dir), out_dir).selected_customers
 
 
 def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw point lines to the 50 cells of highest relative density, in rank order."""
-    return point_feed_report(read_point_lines(spark, data_dir)).top_cells
+    return run_point_report(read_point_lines(spark, data_dir), new_run_dir(spark, "density_report"))
 
 
 def file_audit(parsed: DataFrame, grid: Grid | None = None) -> DataFrame:

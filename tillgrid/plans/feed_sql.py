@@ -306,3 +306,16 @@ DAILY_CELL_DENSITY_CHANGE_FROM_POINT_LINES = (
 FROM daily
 """
 )
+
+DAYS_BETWEEN_PURCHASES_OF_EACH_CUSTOMER = "WITH " + _PARSED_PURCHASES + """
+, days AS (
+    SELECT DISTINCT cust_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM valid_purchases
+    WHERE total >= 200
+), later AS (
+    SELECT a.cust_id, a.day, min(b.day) AS next_day
+    FROM days a LEFT JOIN days b ON b.cust_id = a.cust_id AND b.day > a.day
+    GROUP BY a.cust_id, a.day
+)
+SELECT cust_id, day, next_day, CAST(next_day - day AS INTEGER) AS gap_days FROM later
+"""

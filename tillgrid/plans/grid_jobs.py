@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
 from tillgrid.operators import cells, estimates, models, regions
+from tillgrid.plans.workspace import shared_root
 from tillgrid.sources.tables import read_points
 
 # A square grid of 500 x 500 cells of 20 units: x 1..10000, y 0..9999.
@@ -127,6 +128,7 @@ def relative_density_coarse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected regions of cells with density of at least 1.5."""
+    shared_root(spark)  # the rounds are checkpointed
     return regions.dense_cell_regions(_pops(spark, data_dir), DEFAULT_GRID, 1.5)
 
 

@@ -126,12 +126,14 @@ def spend_by_basket_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.linear_fit(tx, "num_items", "total")
 
 
-# The final step of the report written as SQL over the named intermediate results.
+# The ratio rule in one aggregate over the purchases of 200 or more.
 SELECTION_OVER_VIEWS = """
-SELECT t5.cust_id
-FROM transactions_per_customer AS t5
-INNER JOIN items_per_customer AS t3 ON t3.cust_id = t5.cust_id
-WHERE t5.trans_count * 5 < t3.item_count
+SELECT cust_id
+FROM purchases_200
+WHERE cust_id IS NOT NULL
+GROUP BY cust_id
+HAVING count_if(total >= 600) > 0
+   AND sum(num_items) > 5 * count_if(total >= 600)
 """
 
 
@@ -140,7 +142,7 @@ def sql_over_views(spark: SparkSession, data_dir: str, sql: str = SELECTION_OVER
 
     Views: purchases, purchases_200, purchases_600, items_per_customer,
     transactions_per_customer. The default statement selects the customers of
-    the ratio rule by joining the two per-customer views.
+    the ratio rule.
     """
     tx = read_purchases(spark, data_dir)
     at_low = ops.filter_min_total(tx, ops.LOW)

@@ -32,7 +32,7 @@ ORDER BY num_items NULLS FIRST
 CENT_EXACT_SPEND_STATS_PER_BASKET_SIZE = """
 SELECT num_items,
        CAST(sum(CAST(round(total, 2) AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS sum_total,
-       CAST(sum(CAST(round(total, 2) AS DECIMAL(18, 2))) AS DOUBLE) / count(*) AS avg_total,
+       CAST(sum(CAST(round(total, 2) AS DECIMAL(18, 2))) * 100 AS DOUBLE) / (100 * count(*)) AS avg_total,
        min(total) AS min_total,
        max(total) AS max_total
 FROM purchases
@@ -64,41 +64,27 @@ WHERE total >= 600 AND NOT isnan(total)
 GROUP BY cust_id
 """
 
-# The ratio rule as the join of the two per-customer aggregates.
+# The ratio rule, with each customer's totals beside every one of their purchases.
 CUSTOMERS_SELECTED_BY_RATIO = """
-WITH t3 AS (
-    SELECT cust_id, sum(num_items) AS item_count
+SELECT DISTINCT cust_id
+FROM (
+    SELECT cust_id, total,
+           sum(num_items) OVER (PARTITION BY cust_id) AS items,
+           sum(CASE WHEN total >= 600 THEN 5 ELSE 0 END) OVER (PARTITION BY cust_id) AS items_needed
     FROM purchases
-    WHERE total >= 200 AND NOT isnan(total) AND cust_id IS NOT NULL
-    GROUP BY cust_id
-), t5 AS (
-    SELECT cust_id, count(*) AS trans_count
-    FROM purchases
-    WHERE total >= 600 AND NOT isnan(total) AND cust_id IS NOT NULL
-    GROUP BY cust_id
+    WHERE cust_id IS NOT NULL AND total >= 200 AND NOT isnan(total)
 )
-SELECT t5.cust_id
-FROM t5 JOIN t3 ON t3.cust_id = t5.cust_id
-WHERE t5.trans_count * 5 < t3.item_count
+WHERE total >= 600 AND items > items_needed
 """
 
 CUSTOMERS_SELECTED_BY_RATIO_WITH_ZERO_HIGH = """
-WITH t3 AS (
-    SELECT cust_id, coalesce(sum(num_items), 0) AS item_count
-    FROM purchases
-    WHERE total >= 200 AND NOT isnan(total) AND cust_id IS NOT NULL
-    GROUP BY cust_id
-), t5 AS (
-    SELECT cust_id, count(*) AS trans_count
-    FROM purchases
-    WHERE total >= 600 AND NOT isnan(total) AND cust_id IS NOT NULL
-    GROUP BY cust_id
-)
-SELECT t3.cust_id,
-       coalesce(t5.trans_count, 0) AS trans_count,
-       CAST(t3.item_count AS BIGINT) AS item_count
-FROM t3 LEFT JOIN t5 ON t3.cust_id = t5.cust_id
-WHERE coalesce(t5.trans_count, 0) * 5 < t3.item_count
+SELECT cust_id,
+       count(*) FILTER (WHERE total >= 600) AS trans_count,
+       CAST(coalesce(sum(num_items), 0) AS BIGINT) AS item_count
+FROM purchases
+WHERE cust_id IS NOT NULL AND total >= 200 AND NOT isnan(total)
+GROUP BY cust_id
+HAVING coalesce(sum(num_items), 0) > 5 * count(*) FILTER (WHERE total >= 600)
 """
 
 CUSTOMER_SPEND_PROFILES = """
@@ -154,19 +140,12 @@ GROUP BY c.low, c.high, c.factor
 """
 
 SPEND_STATS_OF_SELECTED_CUSTOMERS = """
-WITH t3 AS (
-    SELECT cust_id, sum(num_items) AS item_count
+WITH chosen AS (
+    SELECT cust_id
     FROM purchases
-    WHERE total >= 200 AND NOT isnan(total) AND cust_id IS NOT NULL
+    WHERE cust_id IS NOT NULL AND total >= 200 AND NOT isnan(total)
     GROUP BY cust_id
-), t5 AS (
-    SELECT cust_id, count(*) AS trans_count
-    FROM purchases
-    WHERE total >= 600 AND NOT isnan(total) AND cust_id IS NOT NULL
-    GROUP BY cust_id
-), chosen AS (
-    SELECT t5.cust_id FROM t5 JOIN t3 ON t3.cust_id = t5.cust_id
-    WHERE t5.trans_count * 5 < t3.item_count
+    HAVING max(total) >= 600 AND sum(num_items) > 5 * count(*) FILTER (WHERE total >= 600)
 )
 SELECT num_items,
        count(*) AS rows,

@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Registers ``frames`` as temporary views named by their keywords and runs ``sql``."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Runs ``sql`` with ``frames`` as views named by their keywords.
+
+    The views exist only while the statement is analysed. A name that the session
+    already uses for a view or table is refused rather than replaced.
+    """
+    made = []
+    try:
+        for name, frame in frames.items():
+            if spark.catalog.tableExists(name):
+                raise ValueError(f"the session already has a view or table named {name}")
+            frame.createTempView(name)
+            made.append(name)
+        return spark.sql(sql)
+    finally:
+        for name in made:
+            spark.catalog.dropTempView(name)

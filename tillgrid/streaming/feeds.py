@@ -21,6 +21,11 @@ _GLOB_CHARS = set("*?[]{}")
 # work and each state-store commit stays small.
 FILES_PER_BATCH = 1000
 
+# Files count by whether they were read, never by their age: copies keep old
+# modification times. The checkpoint therefore remembers every path it has read,
+# so feeds should arrive in few large files.
+MAX_FILE_AGE = "36500d"
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for both a single file and a folder.
@@ -38,7 +43,7 @@ def line_stream(
     spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """The raw lines of a feed as a streaming DataFrame."""
-    reader = spark.readStream.schema(LINES_SCHEMA)
+    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(lines_path))

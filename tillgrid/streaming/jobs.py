@@ -24,7 +24,7 @@ from tillgrid.functions.grid import DEFAULT_GRID, Grid
 from tillgrid.operators import cells
 from tillgrid.operators import purchases as ops
 from tillgrid.plans.workspace import new_run_dir
-from tillgrid.sources.lines import PURCHASE_FIELDS, malformed_lines
+from tillgrid.sources.lines import PURCHASE_FIELDS, malformed_lines, parse_purchase_lines, valid_purchases
 from tillgrid.sources.tables import table_path
 from tillgrid.streaming.feeds import FILES_PER_BATCH, point_line_stream, purchase_line_stream
 from tillgrid.streaming.sinks import (
@@ -194,40 +194,17 @@ def high_value_stream(spark: SparkSession, lines_path: str, out_dir: str, high:
 
 def distinct_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
                           max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Delivers each distinct valid line text once, from its smallest line_id.
-
-    The state store keeps, per line text, the smallest ``struct(line_id, ...)``
-    (a built-in ``min`` over structs, so the work stays in the JVM and partial
-    aggregation collapses repeats before the shuffle) and the first and last
-    micro-batch time it was seen in. ``current_timestamp()`` is fixed per
-    micro-batch and logged with its offsets, so a replayed batch sees the same
-    value. Each batch writes only the texts whose first and last batch times are
-    equal -- the ones new in that batch -- so every text is written once.
+    """Each distinct valid line text once, with its smallest line_id and its typed fields.
+
+    The state store keeps only the smallest line_id per text, so files may arrive in
+    any order. Every other field follows from the text, which is parsed when the
+    current values are read back.
     """
     parsed = purchase_line_stream(spark, lines_path, max_files_per_trigger)
     quarantine = _quarantine(parsed, out_dir)
-    firsts = (
-        _valid(parsed)
-        .withColumn("_batch_time", F.current_timestamp())
-        .groupBy("line")
-        .agg(
-            F.min(F.struct("line_id", *PURCHASE_FIELDS)).alias("first"),
-            F.min("_batch_time").alias("first_seen"),
-            F.max("_batch_time").alias("last_seen"),
-        )
-    )
-    columns = ["line_id", *PURCHASE_FIELDS]
-    table = f"{out_dir}/distinct_lines"
-    write_new = batch_attempt_writer(table)
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen"))
-        write_new(new.select(*[F.col(f"first.{c}").alias(c) for c in columns]), batch_id)
-
-    writer = firsts.writeStream.outputMode("update").foreachBatch(deliver)
-    finish(start_available(writer, _checkpoint(out_dir, "distinct_lines")), quarantine)
-    schema = _valid(parsed).select(*columns).schema
-    return read_batches(spark, table, schema).select(*columns)
+    firsts = _valid(parsed).groupBy("line").agg(F.min("line_id").alias("line_id"))
+    texts = _running(spark, firsts, out_dir, "distinct_lines", ["line"], quarantine)
+    return valid_purchases(parse_purchase_lines(texts))
 
 
 def hourly_thresholds_stream(spark: SparkSession, lines_path: str, out_dir: str, low: float = ops.LOW,

@@ -36,9 +36,14 @@ def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Waits until every query has stopped; raises the first failure."""
-    for query in queries:
-        query.awaitTermination()
+    """Waits until every query has stopped; on a failure stops the others and raises it."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
