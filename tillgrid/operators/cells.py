@@ -199,6 +199,15 @@ def top_dense_cells(densities: DataFrame, k: int = 50) -> DataFrame:
     return densities.orderBy(F.desc_nulls_last("density"), F.asc("cell_id")).limit(k)
 
 
+def density_ranks(densities: DataFrame) -> DataFrame:
+    """``densities`` with column ``rank``: 1, 2, 3 and so on in the order of ``top_dense_cells``.
+
+    One task orders all cells; there are at most as many as the grid has.
+    """
+    order = Window.orderBy(F.desc_nulls_last("density"), F.asc("cell_id"))
+    return densities.withColumn("rank", F.row_number().over(order).cast("long"))
+
+
 def empty_cells(pops: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """cell_id, col, row of every grid cell with no point.
 

@@ -152,6 +152,34 @@ def select_customers(tx: DataFrame, low: float = LOW, high: float = HIGH, factor
     return totals.where(selected(F.col("trans_count"), F.col("item_count"), factor)).select("cust_id")
 
 
+def selection_changes(tx: DataFrame, feed: DataFrame, low: float = LOW, high: float = HIGH, factor: int = FACTOR) -> DataFrame:
+    """Customers selected only before or only after ``feed`` replaces the rows of ``tx`` with the same trans_id.
+
+    ``feed`` holds one row per trans_id. Columns: cust_id, selected_after, and
+    trans_count and item_count (0 if none) before and after. Every row is marked
+    with the states it belongs to, so one aggregate gives both.
+    """
+    fields = ["cust_id", "total", "num_items"]
+    counted = F.col("cust_id").isNotNull() & passes(min(low, high))
+    replaced = feed.select("trans_id", F.lit(True).alias("replaced"))
+    old = tx.where(counted).join(replaced, "trans_id", "left")
+    old = old.select(*fields, F.lit(True).alias("before"), F.col("replaced").isNull().alias("after"))
+    new = feed.where(counted).select(*fields, F.lit(False).alias("before"), F.lit(True).alias("after"))
+    figures = []
+    for state in ("before", "after"):
+        items = F.sum(F.when(F.col(state) & passes(low), F.col("num_items")))
+        figures += [
+            F.count_if(F.col(state) & passes(high)).alias(f"trans_count_{state}"),
+            F.coalesce(items, F.lit(0).cast("long")).alias(f"item_count_{state}"),
+        ]
+    totals = old.unionByName(new).groupBy("cust_id").agg(*figures)
+    chosen = {s: selected(F.col(f"trans_count_{s}"), F.col(f"item_count_{s}"), factor) for s in ("before", "after")}
+    return totals.where(chosen["before"] != chosen["after"]).select(
+        "cust_id", chosen["after"].alias("selected_after"),
+        "trans_count_before", "item_count_before", "trans_count_after", "item_count_after",
+    )
+
+
 def customers_below_ratio_outer(
     tx: DataFrame, low: float = LOW, high: float = HIGH, factor: int = FACTOR
 ) -> DataFrame:

@@ -47,13 +47,11 @@ def run_purchase_report(lines: DataFrame, out_dir: str, low: float = ops.LOW, hi
     return ops.TransactionReport(**results)
 
 
-def run_point_report(lines: DataFrame, out_dir: str, grid: Grid = DEFAULT_GRID, k: int = 50,
-                     neighbors: str = "occupied") -> DataFrame:
-    """The whole density report from raw lines (a column ``line`` and any others).
+def point_densities(lines: DataFrame, out_dir: str, grid: Grid = DEFAULT_GRID, neighbors: str = "occupied") -> DataFrame:
+    """Density and neighbour figures of every occupied cell, from raw lines (a column ``line`` and any others).
 
     Lines are parsed once. ``out_dir`` receives the parsed lines, the malformed ones,
-    the points outside the grid and the density of every occupied cell. Returns the
-    ``k`` densest cells in rank order.
+    the points outside the grid and the densities, which are returned as read back.
     """
     parsed = written(parse_point_lines(lines), f"{out_dir}/parsed")
     written(parsed.where(~F.col("is_valid")).select(*lines.columns), f"{out_dir}/malformed")
@@ -61,8 +59,14 @@ def run_point_report(lines: DataFrame, out_dir: str, grid: Grid = DEFAULT_GRID,
     outside = pts.where(~grid.contains(F.col("x"), F.col("y"))).drop("is_valid")
     written(outside, f"{out_dir}/outside")
     populations = cells.cell_populations(pts.select("x", "y"), grid)
-    densities = written(cells.relative_density(populations, grid, neighbors), f"{out_dir}/densities")
-    return cells.top_dense_cells(densities, k)
+    return written(cells.relative_density(populations, grid, neighbors, keep_stats=True), f"{out_dir}/densities")
+
+
+def run_point_report(lines: DataFrame, out_dir: str, grid: Grid = DEFAULT_GRID, k: int = 50,
+                     neighbors: str = "occupied") -> DataFrame:
+    """The ``k`` densest cells in rank order, from raw lines; ``out_dir`` as for ``point_densities``."""
+    densities = point_densities(lines, out_dir, grid, neighbors)
+    return cells.top_dense_cells(densities.select("cell_id", "population", "density"), k)
 
 
 def combined_results(report: ops.TransactionReport) -> DataFrame:
@@ -93,6 +97,18 @@ def density_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_point_report(text_lines(spark, data_dir), new_run_dir(spark, "density_report"))
 
 
+def ranked_densities_from_files(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Every occupied cell with its neighbour figures, density and rank, from a folder of text files of points.
+
+    The run's folder also receives the ``k`` densest cells in rank order, as ``densest``.
+    """
+    out_dir = new_run_dir(spark, "density_report")
+    densities = point_densities(text_lines(spark, data_dir), out_dir)
+    ranked = written(cells.density_ranks(densities), f"{out_dir}/ranked")
+    written(ranked.where(F.col("rank") <= k).coalesce(1).sortWithinPartitions("rank"), f"{out_dir}/densest")
+    return ranked.select("cell_id", "population", "neighbor_count", "neighbor_sum", "density", "rank")
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchase rows of the valid purchase lines, with their line_id."""
     return valid_purchases(parse_purchase_lines(read_purchase_lines(spark, data_dir)))
@@ -152,21 +168,22 @@ def point_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit(parse_point_lines(read_point_lines(spark, data_dir)), DEFAULT_GRID)
 
 
+def latest_purchases(parsed_lines: DataFrame) -> DataFrame:
+    """One purchase per trans_id among the valid lines: that of the latest received_at,
+    then the largest line_id (``max_by``, aggregated partially before the shuffle)."""
+    latest = F.max_by(F.struct(*PURCHASE_FIELDS), F.struct("received_at", "line_id")).alias("_w")
+    winners = parsed_lines.where(F.col("is_valid")).groupBy("trans_id").agg(latest)
+    return winners.select(*[F.col(f"_w.{c}").alias(c) for c in PURCHASE_FIELDS])
+
+
 def merge_purchases(purchases: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     """Upserts parsed purchase lines into a purchase table by trans_id.
 
-    Per trans_id among valid lines the winner is the line with the latest
-    received_at, then the largest line_id (``max_by``, aggregated partially
-    before the shuffle). Table rows whose trans_id has no valid line are kept
+    The latest valid line of a trans_id wins. Table rows whose trans_id has no valid line are kept
     unchanged, repeats included; every other id gets its winner's values.
     Merging the result again with the same lines gives the same table.
     """
-    valid = parsed_lines.where(F.col("is_valid"))
-    winners = (
-        valid.groupBy("trans_id")
-        .agg(F.max_by(F.struct(*PURCHASE_FIELDS), F.struct("received_at", "line_id")).alias("_w"))
-        .select(*[F.col(f"_w.{c}").alias(c) for c in PURCHASE_FIELDS])
-    )
+    winners = latest_purchases(parsed_lines)
     kept = purchases.select(*PURCHASE_FIELDS).join(winners.select("trans_id"), "trans_id", "left_anti")
     return kept.unionByName(winners)
 
@@ -184,3 +201,10 @@ def merge_feed_into_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts the purchase feed into the purchase table; returns the written merged table."""
     out_dir = new_run_dir(spark, "merge_feed_into_purchases")
     return merge_feed(spark, read_purchases(spark, data_dir), read_purchase_lines(spark, data_dir), out_dir)
+
+
+def selection_changes_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who join or leave the ratio rule's selection once the feed is merged, with both figures
+    before and after. Nothing is written and the purchases are read once."""
+    feed = latest_purchases(parse_purchase_lines(read_purchase_lines(spark, data_dir)))
+    return ops.selection_changes(read_purchases(spark, data_dir), feed)

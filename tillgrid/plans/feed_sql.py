@@ -319,3 +319,22 @@ DAYS_BETWEEN_PURCHASES_OF_EACH_CUSTOMER = "WITH " + _PARSED_PURCHASES + """
 )
 SELECT cust_id, day, next_day, CAST(next_day - day AS INTEGER) AS gap_days FROM later
 """
+
+SELECTION_CHANGES_AFTER_MERGE = """
+WITH merged AS (""" + PURCHASES_MERGED_WITH_LATEST_LINES + """), figures AS (
+    SELECT cust_id, state,
+           count(*) FILTER (WHERE total >= 600) AS trans_count,
+           CAST(coalesce(sum(num_items), 0) AS BIGINT) AS item_count
+    FROM (SELECT *, 'before' AS state FROM purchases UNION ALL SELECT *, 'after' AS state FROM merged)
+    WHERE cust_id IS NOT NULL AND total >= 200 AND NOT isnan(total)
+    GROUP BY cust_id, state
+), judged AS (
+    SELECT *, trans_count > 0 AND trans_count * 5 < item_count AS chosen FROM figures
+)
+SELECT cust_id, coalesce(a.chosen, false) AS selected_after,
+       coalesce(b.trans_count, 0) AS trans_count_before, coalesce(b.item_count, 0) AS item_count_before,
+       coalesce(a.trans_count, 0) AS trans_count_after, coalesce(a.item_count, 0) AS item_count_after
+FROM (SELECT * FROM judged WHERE state = 'before') b
+FULL JOIN (SELECT * FROM judged WHERE state = 'after') a USING (cust_id)
+WHERE coalesce(a.chosen, false) <> coalesce(b.chosen, false)
+"""

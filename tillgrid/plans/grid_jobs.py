@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
-from tillgrid.operators import cells, estimates, models, regions
+from tillgrid.operators import cells, estimates, models, proximity, regions
 from tillgrid.plans.workspace import shared_root
 from tillgrid.sources.tables import read_points
 
@@ -145,3 +145,8 @@ def approx_heavy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """40 k-means centres of the in-grid points; each occupied cell with its nearest centre."""
     return models.kmeans_cells(read_points(spark, data_dir), DEFAULT_GRID, k=40)
+
+
+def near_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per position, how many points lie within one cell's side (20 units) of it, wherever cell borders fall."""
+    return proximity.near_point_counts(read_points(spark, data_dir), DEFAULT_GRID.cell_size)

@@ -170,3 +170,19 @@ FROM stats
 
 DENSITY_ON_SQUARE_GRID = _OTHER_GRID_DENSITY.format(size=20, cols=500, rows=500)
 DENSITY_ON_COARSE_GRID = _OTHER_GRID_DENSITY.format(size=40, cols=250, rows=25)
+
+POINTS_WITHIN_20_UNITS = """
+WITH positions AS (
+    SELECT CAST(x AS BIGINT) AS x, CAST(y AS BIGINT) AS y, count(*) AS population
+    FROM points WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL
+), tiled AS (
+    SELECT *, x // 20 AS tx, y // 20 AS ty FROM positions
+), around AS (
+    SELECT x, y, population, tx + dx AS tx, ty + dy AS ty
+    FROM tiled, (VALUES (-1), (0), (1)) a(dx), (VALUES (-1), (0), (1)) b(dy)
+)
+SELECT CAST(p.x AS INTEGER) AS x, CAST(p.y AS INTEGER) AS y, p.population, CAST(sum(o.population) AS BIGINT) AS near_points
+FROM tiled p JOIN around o ON o.tx = p.tx AND o.ty = p.ty
+WHERE (p.x - o.x) * (p.x - o.x) + (p.y - o.y) * (p.y - o.y) <= 400
+GROUP BY p.x, p.y, p.population
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.operators import estimates, models, quality
+from tillgrid.operators import baskets, estimates, models, quality
 from tillgrid.operators import purchases as ops
 from tillgrid.sources.tables import read_purchases
 from tillgrid.sources.views import sql_over_views as _sql_over_views
@@ -156,3 +156,8 @@ def sql_over_views(spark: SparkSession, data_dir: str, sql: str = SELECTION_OVER
         items_per_customer=ops.items_per_customer(at_low),
         transactions_per_customer=ops.transactions_per_customer(at_high).where(F.col("cust_id").isNotNull()),
     )
+
+
+def descriptions_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of descriptions that at least 1% of the customers bought both of, with their lift over chance."""
+    return baskets.bought_together(read_purchases(spark, data_dir))

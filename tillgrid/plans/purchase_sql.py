@@ -206,3 +206,24 @@ SELECT count(*) AS rows,
 FROM purchases
 WHERE total >= 200 AND NOT isnan(total) AND num_items IS NOT NULL
 """
+
+DESCRIPTIONS_BOUGHT_TOGETHER = r"""
+WITH bought AS (
+    SELECT DISTINCT cust_id, trim(regexp_replace(lower(description), '[ \t\r\n]+', ' ', 'g')) AS d
+    FROM purchases WHERE cust_id IS NOT NULL AND description IS NOT NULL
+), named AS (
+    SELECT * FROM bought WHERE d <> ''
+), each AS (
+    SELECT d, count(*) AS customers FROM named GROUP BY d
+), n AS (
+    SELECT count(DISTINCT cust_id) AS everyone FROM named
+), pairs AS (
+    SELECT a.d AS description_a, b.d AS description_b, count(*) AS customers
+    FROM named a JOIN named b ON a.cust_id = b.cust_id AND a.d < b.d
+    GROUP BY ALL
+)
+SELECT description_a, description_b, pairs.customers, a.customers AS customers_a, b.customers AS customers_b,
+       CAST(pairs.customers * everyone AS DOUBLE) / (a.customers * b.customers) AS lift
+FROM pairs JOIN each a ON a.d = description_a JOIN each b ON b.d = description_b CROSS JOIN n
+WHERE pairs.customers >= 0.01 * everyone
+"""
