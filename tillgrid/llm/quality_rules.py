@@ -23,6 +23,8 @@ from tillgrid.llm.common import fresh_names, stored, whole_text
 
 #: Labelled documents used for fitting, at most about this many.
 FIT_ROWS = 20_000
+#: Tasks for each pass of a fit over these few, short rows.
+FIT_TASKS = 4
 
 STATISTICS = ("log_chars", "word_length", "distinct_words", "distinct_lines", "capitals", "digits", "signs")
 
@@ -108,11 +110,16 @@ def fit_rules(examples: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
 
 
 def with_statistics(documents: DataFrame, name: str) -> DataFrame:
-    """``documents`` with a struct column ``name`` of their text statistics."""
-    (words,) = fresh_names(documents, "words")
+    """``documents`` with a struct column ``name`` of their text statistics.
+
+    The struct passes through a one-row ``explode``, which later filters cannot cross.
+    Otherwise a filter on the score would work out the statistics anew for every test of a rule.
+    """
+    words, values = fresh_names(documents, "words", "values")
     split = documents.withColumn(words, F.split(whole_text(), r"\s+"))
-    values = text_statistics(whole_text(), F.col(words))
-    return split.withColumn(name, F.struct(*(value.cast("double").alias(k) for k, value in values.items()))).drop(words)
+    statistics = text_statistics(whole_text(), F.col(words))
+    split = split.withColumn(values, F.struct(*(value.cast("double").alias(k) for k, value in statistics.items())))
+    return split.select(*documents.columns, F.explode(F.array(values)).alias(name))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -133,7 +140,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Rule
         usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * rows / total))
     usable = usable.groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     chosen = documents.select("doc_id", "text").join(F.broadcast(usable), "doc_id")  # at most about ``rows`` rows
-    return fit_rules(stored(with_statistics(chosen, "statistics").select("label", "statistics"), "quality-examples"))
+    examples = stored(with_statistics(chosen, "statistics").select("label", "statistics"), "quality-examples")
+    return fit_rules(examples.coalesce(FIT_TASKS))
 
 
 def score_quality(documents: DataFrame, rules: RuleEnsemble, name: str = "score") -> DataFrame:
