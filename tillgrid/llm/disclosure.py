@@ -143,15 +143,19 @@ def entity_contexts(documents: DataFrame) -> DataFrame:
     return mentions.select("id", "text_hash", "entity", F.xxhash64("near").alias("context"), F.explode_outer("near").alias("term"))
 
 
+def document_words(documents: DataFrame) -> DataFrame:
+    """(id, text_hash, term) for each different word of a document."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    return identified(documents).select("id", "text_hash", F.explode(words).alias("term"))
+
+
 def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """(id, text_hash, term) for each of ``terms`` (a stored table) that a document contains.
+    """``document_words`` that are among ``terms`` (a stored table), with its columns.
 
     The terms are sent to every executor only if they are few; any number works by a shuffle.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    words = identified(documents).select("id", "text_hash", F.explode(words).alias("term"))
     few = terms.count() <= BROADCAST_TERMS
-    return words.join(F.broadcast(terms) if few else terms, "term")
+    return document_words(documents).join(F.broadcast(terms) if few else terms, "term")
 
 
 def disclosing_terms(documents: DataFrame) -> DataFrame:
@@ -164,8 +168,8 @@ def disclosing_terms(documents: DataFrame) -> DataFrame:
         F.count_distinct(key).alias("together"), F.count_distinct("context").alias("contexts")
     )
     pairs = stored(pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity"), job)
-    met = document_terms(documents, stored(pairs.select("term").distinct(), job)).groupBy("term")
-    met = met.agg(F.count(F.lit(1)).alias("term_documents"))
+    # counted before the join, so that no row per document and term passes through it
+    met = document_words(documents).groupBy("term").agg(F.count(F.lit(1)).alias("term_documents"))
     given_term = F.log(F.least(F.lit(1.0), F.col("together") / F.col("term_documents")))
     information = -F.log(F.col("entity_documents") / F.lit(float(max(documents.count(), 1))))
     share = F.when(information > 0, 1 + given_term / information)
