@@ -9,9 +9,12 @@
    20 second leaders.
 3. A pair is linked if the weighted Jaccard similarity of its five-word shingles
    is 0.8 or more, counted exactly from the texts.
-4. Connected texts form a class, named by its smallest doc_id.
+4. Candidates that are still unconnected are compared where they can be similar at
+   all (see ``pairs_sharing_changes``), so no link between candidates is lost.
+5. Connected texts form a class, named by its smallest doc_id.
 
-Work grows with the number of texts and links, never with the square of a group.
+Work grows with the number of texts and links, except in step 4: in a large group of
+remote copies many texts share changes by chance, and each such pair is compared.
 Null texts count as empty; texts without words are near-duplicates of equal texts
 only. A document without an id is known by the hash of its text. Repeated rows
 are copies of each other.
@@ -90,8 +93,64 @@ def similar_pairs(pairs: DataFrame, cells: DataFrame, similarity: float = SIMILA
     return pairs.join(of("a"), "a").join(of("b"), "b").where(common >= similarity * (together - common)).select("a", "b")
 
 
+def pairs_sharing_changes(led: DataFrame, cells: DataFrame, labels: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs (a, b) of texts with one leader and different labels that can reach ``similarity``.
+
+    The changes of a text are the cells that only it or only its leader has. Let w be
+    the number of cells it lacks plus ``similarity`` times the number it adds, and v be
+    w less (1 - similarity) times the leader's cells; v is positive for texts unlike the
+    leader. Then a and b are similar if and only if they share at least
+    (v(a) + w(b)) / (1 + similarity) changes. Texts that share n changes also share
+    one when the n - 1 most frequent changes of each are left out, so only the
+    rarer changes are joined.
+    """
+    job = "near-duplicates"
+    led = led.select("leader", "text_hash").distinct().join(labels, "text_hash")
+    mixed = led.groupBy("leader").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    led = led.join(mixed.select("leader"), "leader")
+    of_leader = cells.select(F.col("text_hash").alias("leader"), F.col("cells").alias("led_by"))
+    changed = led.join(cells, "text_hash").join(of_leader, "leader").select(
+        "leader", "text_hash", "label", F.size("led_by").alias("size"),
+        F.array_except("led_by", "cells").alias("lacks"), F.array_except("cells", "led_by").alias("adds"),
+    )
+    w = F.size("lacks") + similarity * F.size("adds")
+    changed = changed.withColumn("w", w).withColumn("v", w - (1 - similarity) * F.col("size"))
+    # rounding must not raise a bound
+    slack = 1e-6
+    changed = stored(changed.select(
+        "leader", "text_hash", "label", F.concat("lacks", "adds").alias("changes"), (F.col("v") > -slack).alias("unlike"),
+        # changes shared with a similar text that is unlike the leader, and with one that is like it
+        F.greatest(F.floor(F.col("w") / (1 + similarity) - slack) + 1, F.ceil(F.col("v") - slack)).alias("with_unlike"),
+        F.greatest(F.ceil(F.col("v") - slack), F.lit(1)).alias("with_like"),
+    ), job)
+    each = changed.select("leader", "text_hash", F.explode("changes").alias("change"))
+    often = stored(each.groupBy("leader", "change").agg(F.count(F.lit(1)).alias("often")).where("often > 1"), job)
+    ranked = each.join(often, ["leader", "change"]).groupBy("leader", "text_hash").agg(
+        F.sort_array(F.collect_list(F.struct("often", "change"))).alias("ranked")
+    )
+    # changes that no other text has come first in the order and are left out here
+    place = F.col("place") + F.size("changes") - F.size("ranked")
+    rare = changed.join(ranked, ["leader", "text_hash"]).select("*", F.posexplode("ranked").alias("place", "found")).select(
+        "leader", "text_hash", "label", "unlike", F.col("found.change").alias("change"),
+        (place <= F.size("changes") - F.col("with_unlike")).alias("rare"),
+        (F.col("unlike") & (place <= F.size("changes") - F.col("with_like"))).alias("known"),
+    )
+    rare = stored(rare.where("rare or known"), job)
+    # of two texts with different labels, one at least lacks the change's most frequent label
+    sizes = rare.groupBy("leader", "change", "label").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("leader", "change").agg(F.max(F.struct("size", "label")).alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
+    main = stored(main.where("low < high").select("leader", "change", F.col("main.label").alias("main")), job)
+    rare = rare.join(main, ["leader", "change"])
+    one, other = rare.where("label != main").alias("one"), rare.alias("other")
+    fits = F.expr("""one.leader = other.leader and one.change = other.change and one.label != other.label and (
+        (one.unlike and other.unlike and one.rare and other.rare)
+        or (one.unlike and not other.unlike and one.known) or (other.unlike and not one.unlike and other.known))""")
+    ends = [F.col("one.text_hash"), F.col("other.text_hash")]
+    return one.join(other, fits).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
 def link_texts(documents: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(text_hash, label) of every text that is linked to another one."""
+    """(node, label) of every text that shares a key with another one; linked texts have the same label."""
     job = "near-duplicates"
     members = sketches.select("text_hash", F.explode("keys").alias("key")).distinct()
     shared = stored(members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), job)
@@ -102,7 +161,8 @@ def link_texts(documents: DataFrame, sketches: DataFrame, similarity: float = SI
     wanted = stored(wanted.join(first, "text_hash"), job)
     texts = identified(documents).join(wanted.select("text_hash", "id").hint("shuffle_hash"), ["text_hash", "id"], "left_semi")
     cells = texts.select("text_hash", "text").mapInArrow(_cell_batches, "text_hash long, cells array<int>")
-    cells = stored(cells.dropDuplicates(["text_hash"]), job)
+    cells = cells.dropDuplicates(["text_hash"]).select("text_hash", F.array_distinct("cells").alias("cells"))
+    cells = stored(cells, job)
     members = stored(members.join(wanted.select("text_hash", "meets"), "text_hash"), job)
 
     chief = F.max(F.struct("meets", "text_hash")).alias("chief")
@@ -115,7 +175,18 @@ def link_texts(documents: DataFrame, sketches: DataFrame, similarity: float = SI
     picked = F.max(F.struct(F.xxhash64("text_hash", "key").alias("draw"), "text_hash")).alias("picked")
     second = stored(apart.groupBy("key").agg(picked).select("key", F.col("picked.text_hash").alias("leader")), job)
     pairs = led.select("key", "text_hash").join(second, "key").where("text_hash != leader").select(*pair).distinct()
-    return connected(links.union(similar_pairs(pairs, cells, similarity)), job)
+    labels = connected(links.union(similar_pairs(pairs, cells, similarity)), job)
+
+    # candidates without a link so far are their own label
+    labels = wanted.select("text_hash").join(labels, F.col("text_hash") == F.col("node"), "left")
+    labels = stored(labels.select("text_hash", F.coalesce("label", "text_hash").alias("label")), job)
+    pairs = stored(pairs_sharing_changes(led, cells, labels, similarity), job)
+    late = similar_pairs(pairs, cells, similarity)
+    for side in ("a", "b"):
+        late = late.join(labels.select(F.col("text_hash").alias(side), F.col("label").alias(f"label_{side}")), side)
+    joined = connected(late.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")), job)
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("joined"))
+    return labels.join(joined, "label", "left").select(F.col("text_hash").alias("node"), F.coalesce("joined", "label").alias("label"))
 
 
 def classify(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
