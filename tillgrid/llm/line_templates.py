@@ -9,7 +9,9 @@ agree in all of them. A template that occurs in more than one document is
 recurring: it stays where it first occurs, in the document of the smallest
 doc_id, and is dropped everywhere else, so no content leaves the corpus.
 
-Lines of fewer than five tokens are never dropped. Null texts stay null and
+Lines of one to four tokens match only as a whole, digits included. Two documents
+can have such a line in common by chance, so it recurs once three documents have
+it. Blank lines are layout and stay. Null texts stay null and
 texts without recurring lines stay as they are. A document whose lines all
 recur keeps its row with an empty text. A document without an id is known by the
 hash of its text; repeated rows count as one document and get equal results.
@@ -22,29 +24,34 @@ from pyspark.sql import functions as F
 
 from tillgrid.llm.common import fresh_names, stored, whole_text
 
+#: Shorter lines have no variable fields, and recur in at least so many documents.
 MIN_TOKENS = 5
+SHORT_LINE_DOCUMENTS = 3
 MIN_VARIABLE_TOKENS = 8
 LEADING_TOKENS = 3
 PARTS = 4
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """id, text_hash, line number, leaf of the tree and hashes of the line's parts, for lines that can be dropped."""
+    """id, text_hash, line number, leaf of the tree and hashes of the line's parts, for all lines but blank ones."""
     text_hash = F.xxhash64(whole_text())
-    masked = F.regexp_replace(whole_text(), r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
-    tokens = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), " "))
+    masked = lambda line: F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
+    long = lambda line: F.trim(line).rlike(rf"^(?:[^ ]*+ ){{{MIN_TOKENS - 1}}}")
+    tokens = F.transform(
+        F.split(whole_text(), "\n"), lambda line: F.split(F.trim(F.when(long(line), masked(line)).otherwise(line)), " ")
+    )
     lines = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), text_hash).alias("id"), text_hash.alias("text_hash"),
         F.posexplode(tokens).alias("line", "tokens"),
     )
-    parsed = lines.withColumn("size", F.size("tokens")).where(F.col("size") >= MIN_TOKENS)
+    parsed = lines.withColumn("size", F.size("tokens")).where((F.col("size") > 1) | F.col("tokens")[0].rlike(r"\S"))
     leaf = F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS))
-    rest = F.col("size") - LEADING_TOKENS
+    rest = F.greatest(F.col("size") - LEADING_TOKENS, F.lit(0))
     cut = [LEADING_TOKENS + 1 + F.floor(rest * i / PARTS).cast("int") for i in range(PARTS + 1)]
     parts = [F.xxhash64(F.slice("tokens", cut[i], cut[i + 1] - cut[i])) for i in range(PARTS)]
     return parsed.select(
         "id", "text_hash", "line", leaf.alias("leaf"), F.array(*parts).alias("parts"),
-        (F.col("size") >= MIN_VARIABLE_TOKENS).alias("variable"),
+        (F.col("size") >= MIN_VARIABLE_TOKENS).alias("variable"), (F.col("size") < MIN_TOKENS).alias("short"),
     )
 
 
@@ -61,6 +68,13 @@ def recurring(lines: DataFrame, key: str) -> DataFrame:
     return found.where("first.id < last").select(key, "first")
 
 
+def recurring_short_lines(lines: DataFrame) -> DataFrame:
+    """The templates of short lines that occur in enough documents, and their first document and line."""
+    once = lines.groupBy("template", "id").agg(F.min("line").alias("line"))
+    found = once.groupBy("template").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("documents"))
+    return found.where(F.col("documents") >= SHORT_LINE_DOCUMENTS).select("template", "first")
+
+
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """id, text_hash and sorted line numbers to drop, for every document that has any."""
     job = "line-templates"
@@ -68,8 +82,9 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     # most lines are alone in their leaf and need no closer look
     leaves = stored(recurring(lines, "leaf").select("leaf"), job)
     keys = template_keys(F.col("leaf"), F.col("parts"), F.col("variable"))
-    candidates = stored(lines.join(leaves, "leaf").select("id", "text_hash", "line", F.explode(keys).alias("template")), job)
-    templates = stored(recurring(candidates, "template"), job)
+    candidates = stored(lines.join(leaves, "leaf").select("id", "text_hash", "line", "short", F.explode(keys).alias("template")), job)
+    templates = recurring(candidates.where("not short"), "template").union(recurring_short_lines(candidates.where("short")))
+    templates = stored(templates, job)
     later = candidates.join(templates, "template").where("id != first.id or line != first.line")
     return later.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
 
