@@ -4,7 +4,9 @@ A page is cut into blocks at block-level tags. The first pass decides the clear
 cases from three measures of each block: its length in words, its share of stop
 words and its share of linked text. Running prose is content; blocks that are
 mostly links, and blocks inside markup that names itself a menu, header, footer,
-sidebar, notice, advert, form or comment section, are not. In the second pass
+sidebar, notice, advert, form or comment section, are not. An article inside such
+markup is content all the same, unless it is a comment, a teaser or the like; so is
+the prose of a page that stands in one form as a whole. In the second pass
 the ambiguous blocks (headings, one-line paragraphs, tables, text without stop
 words) inherit the label of their nearest decided neighbour within the same
 region of the page; equally near ones settle for content. A region without any
@@ -50,7 +52,9 @@ BLOCK_TAGS = frozenset(
 #: Elements whose content is never text of the page.
 HIDDEN_TAGS = frozenset("button head iframe noscript object option select style script svg template textarea title".split())
 #: Elements that hold no article text by their meaning.
-SIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+SIDE_TAGS = frozenset("aside dialog footer header menu nav".split())
+#: Those whose articles are not the page's own either.
+APART_TAGS = frozenset("aside dialog footer menu nav".split())
 #: Words in class, id and role attributes that say the same.
 SIDE_NAMES = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
@@ -58,6 +62,9 @@ SIDE_NAMES = frozenset(
     navigation newsletter notice notification pagination popup promo promotion related replies respond search share
     sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split()
 )
+#: Words among them whose articles are comments or teasers, and names that say so only if nothing is added to them.
+APART_WORDS = frozenset("comment comments disqus related replies respond sponsored".split())
+APART_NAMES = frozenset("complementary sidebar".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -69,6 +76,8 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
 _NAME = re.compile(r"[a-z]+")
+#: Names that tell what else is on the page, such as has-sidebar.
+_LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")
 
 
 @dataclass
@@ -82,6 +91,7 @@ class Block:
     region: int
     in_article: bool
     aside: bool
+    in_form: bool = False
 
 
 @dataclass(slots=True)
@@ -92,14 +102,20 @@ class _Scope:
     region: int = 0
     in_article: bool = False
     aside: bool = False
+    #: articles inside are not the page's own
+    apart: bool = False
+    in_form: bool = False
     #: a header of the article itself: its headings are content, the rest is not
     titled: bool = False
     hidden: bool = False
 
 
-def _names_side(attributes: str) -> bool:
+def _side_names(attributes: str) -> tuple[bool, bool]:
+    """Whether class, id or role name a side part of the page, and one whose articles are not the page's own."""
     found = _NAMING.findall(attributes) if "=" in attributes else ()
-    return any(word in SIDE_NAMES for groups in found for word in _NAME.findall("".join(groups).lower()))
+    names = [name for groups in found for name in "".join(groups).lower().split() if not _LAYOUT.match(name)]
+    words = {word for name in names for word in _NAME.findall(name)}
+    return not SIDE_NAMES.isdisjoint(words), not (APART_WORDS.isdisjoint(words) and APART_NAMES.isdisjoint(names))
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -118,7 +134,7 @@ def page_blocks(page: str) -> list[Block]:
             words = _WORD.findall(text.lower())
             stops = sum(word in STOP_WORDS for word in words)
             blocks.append(Block(text, len(words), stops / max(len(words), 1), min(linked[0] / len(text), 1.0),
-                                scope.region, scope.in_article, scope.aside and not (heading and scope.titled)))
+                                scope.region, scope.in_article, scope.aside and not (heading and scope.titled), scope.in_form))
         parts.clear()
         linked[0] = 0
 
@@ -159,20 +175,28 @@ def page_blocks(page: str) -> list[Block]:
         elif tag in HIDDEN_TAGS or tag in BLOCK_TAGS - {"p", "html", "body"} - HEADINGS:
             outer = scopes[-1]
             article = tag in ("article", "main")
-            side = (tag in SIDE_TAGS or _names_side(attributes)) and not article
-            if article or side:
+            named, apart = (False, False) if article else _side_names(attributes)
+            side = tag in SIDE_TAGS or named
+            own = article and not outer.apart
+            if article or side or tag == "form":
                 regions += 1
             scopes.append(_Scope(
                 tag,
-                region=regions if article or side else outer.region,
+                region=regions if article or side or tag == "form" else outer.region,
                 in_article=article or outer.in_article,
-                aside=outer.aside or side,
+                aside=(outer.aside or side) and not own,
+                apart=outer.apart or apart or tag in APART_TAGS,
+                in_form=(outer.in_form or tag == "form") and not own,
                 titled=outer.titled or (tag == "header" and outer.in_article and not outer.aside),
                 hidden=outer.hidden or tag in HIDDEN_TAGS,
             ))
             open_tags[tag] = open_tags.get(tag, 0) + 1
     add_text(page[position:])
     close_block()
+    # a form is a side part unless the page's prose stands in it and nothing but side parts outside
+    whole = all(block.in_form or block.aside for block in blocks) and any(first_pass(block) for block in blocks)
+    for block in blocks:
+        block.aside = block.aside or (block.in_form and not whole)
     return blocks
 
 
