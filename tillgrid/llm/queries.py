@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.llm import (
-    benchmark_leaks, bpe, disclosure, html_text, line_templates, near_duplicates, quality_rules, secret_scan, web_archive, winnowing,
+    benchmark_leaks, bpe, disclosure, html_text, license_notices, line_templates, merkle_manifest, near_duplicates, quality_rules,
+    secret_scan, spelling_variants, web_archive, winnowing,
 )
 from tillgrid.llm.common import read_table
 
@@ -63,3 +64,19 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, as counts and spans."""
     return secret_scan.secret_digests(read_table(spark, data_dir, "documents"))
+
+
+def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices in every document, wordings with a few edits included."""
+    return license_notices.license_digests(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent word that it is a variant of."""
+    words = spelling_variants.words_in(read_table(spark, data_dir, "documents"))
+    return spelling_variants.group_variants(spelling_variants.word_counts(words))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents and what proves that each is among them."""
+    return merkle_manifest.manifest(read_table(spark, data_dir, "documents"))
