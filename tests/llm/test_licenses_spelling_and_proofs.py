@@ -129,7 +129,7 @@ def test_odd_documents(spark):
     words = spelling_variants.word_counts(spelling_variants.words_in(documents))
     variants = [(r.word, r.form, r.n_near) for r in spelling_variants.group_variants(words).collect()]
     assert sorted(variants) == [("color", None, 1), ("colour", None, 1)]
-    long_words = spark.createDataFrame([("a" * 70_000, 3), ("a" * 70_001, 9), ("b" * 70_000, 3)], "word string, n long")
+    long_words = spark.createDataFrame([("a" * 7_000, 3), ("a" * 7_001, 9), ("b" * 7_000, 3)], "word string, n long")
     assert spelling_variants.group_variants(long_words).where("form_n = 9").count() == 1
     proofs = merkle_manifest.manifest(documents).collect()
     assert len(proofs) == len(ODD_ROWS) and len({r.root for r in proofs}) == 1

@@ -6,8 +6,10 @@ are the two cheapest bigrams of the prefix that don't overlap. One edit cannot c
 both pivots, so of two such words, the one whose prefix ends with the rarer bigram has
 a pivot in the other's prefix (Deng, Li and Feng, "A pivotal prefix based filtering
 algorithm for string similarity search", 2014). Pivots are therefore joined with
-prefixes, by bigram, place and length: the length tells how far one edit can have
-moved a bigram. The edit distance of every pair that meets is then computed.
+prefixes. As there are few bigrams and many words, the place counts too: the edit is
+either behind the first pivot or before the second, so the word is unchanged on the
+pivot's other side, and one half of the changed side is unchanged as well. Hashes of
+these parts are what is joined. The edit distance of every pair that meets is computed.
 
 A word's *form* is its most frequent near word if that is at least twice as frequent;
 following forms to the end gives the word's *root*. Frequencies double at every step,
@@ -33,6 +35,7 @@ MIN_COUNT = 3
 #: A form must be so many times as frequent as the word.
 DOMINANCE = 2
 PREFIX_GRAMS = 3
+SHORT_LETTERS = 100
 
 JOB = "spelling-variants"
 
@@ -50,7 +53,7 @@ def word_counts(words: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
 
 
 def _cheapest_pair(prefix: Column) -> Column:
-    """The two grams of a prefix that don't overlap and occur in the fewest words together.
+    """The places of the two grams of a prefix that don't overlap and occur in the fewest words together.
 
     For each gram taken as the later one, the best earlier one is the cheapest that ends before it.
     """
@@ -61,42 +64,63 @@ def _cheapest_pair(prefix: Column) -> Column:
         lambda pair: F.struct((pair.late.often + pair.early.often).alias("cost"), pair.early.alias("early"), pair.late.alias("late")),
     )
     best = F.array_min(pairs)
-    return F.array(best.early, best.late)
+    return F.array(best.early.place, best.late.place)
 
 
 def with_grams(words: DataFrame) -> DataFrame:
-    """Of each of ``words(id, word)``, the ``prefix`` of rarest bigrams, the ``last`` of them and its two ``pivots``.
+    """``words(id, word)`` with the places of the bigrams in its ``prefix``, of its two ``pivots``, and the ``last`` of the prefix.
 
-    Bigrams are structs (often, gram, place), ordered by the number of times that words have them. A prefix
+    Bigrams are ordered by the number of times that words have them, and then by their letters. A prefix
     includes every occurrence of its last bigram.
     """
     lettered = words.select("id", F.split("word", "").alias("each"))
     pairs = F.transform(F.slice("each", F.lit(2), F.size("each")), lambda letter, i: F.concat(F.get("each", i), letter))
-    grams = lettered.select("id", F.size("each").alias("letters"), F.posexplode(pairs).alias("place", "gram"))
+    grams = lettered.select("id", F.posexplode(pairs).alias("place", "gram"))
     often = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("often"))  # bounded by the pairs of letters
-    ranked = grams.join(often, "gram").groupBy("id", "letters").agg(F.sort_array(F.collect_list(F.struct("often", "gram", "place"))).alias("grams"))
-    key = lambda gram: F.struct(gram.often.alias("often"), gram.gram.alias("gram"))
-    ranked = ranked.withColumn("last", key(F.element_at("grams", PREFIX_GRAMS)))
-    return ranked.select(
-        "id", "letters", "last", F.filter("grams", lambda gram: key(gram) <= F.col("last")).alias("prefix"),
-        _cheapest_pair(F.slice("grams", 1, PREFIX_GRAMS)).alias("pivots"),
+    often = often.select("gram", F.struct("often", "gram").alias("rank"), "often")
+    ranked = grams.join(often, "gram").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", (F.col("place") + 1).alias("place"), "often"))).alias("grams")
     )
+    ranked = ranked.withColumn("last", F.element_at("grams", PREFIX_GRAMS).rank)
+    prefix = F.filter("grams", lambda gram: gram.rank <= F.col("last"))
+    places = ranked.select(
+        "id", "last", F.transform(prefix, lambda gram: gram.place).alias("prefix"), _cheapest_pair(F.slice("grams", 1, PREFIX_GRAMS)).alias("pivots")
+    )
+    return words.join(places, "id")
+
+
+def _keys(place: Column, change_follows: bool, longer: int = 0) -> list[Column]:
+    """Two hashes of ``word`` for a bigram at ``place`` that is unchanged, with the one edit behind it (or before it).
+
+    The word is then the same up to the bigram's end, and so is the nearer or the farther half of the rest. ``longer``
+    is by how many letters the other word, whose rest is halved, is longer.
+    """
+    letters = F.length("word")
+    rest = (letters - place - 1 if change_follows else place - 1) + longer
+    near = F.floor(rest / 2).cast("int")
+    far = rest - near
+    if change_follows:
+        halves = [F.substring("word", F.lit(1), place + 1 + near)], [F.substring("word", F.lit(1), place + 1), F.substring("word", letters - far + 1, far)]
+    else:
+        halves = [F.substring("word", place - near, letters)], [F.substring("word", F.lit(1), far), F.substring("word", place, letters)]
+    return [F.when(rest >= 0, F.xxhash64(F.lit(2 * i + change_follows), rest, *half)) for i, half in enumerate(halves)]
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """The pairs (a, b), a < b, of ``words`` (distinct, four letters or more) that differ by exactly one inserted,
     deleted or replaced letter."""
-    # bigrams travel with a number, as a word can be long and have many
     words = stored(words.select(F.monotonically_increasing_id().alias("id"), "word"), JOB)
     grams = stored(with_grams(words), JOB)
-    prefixes = grams.select(F.col("id").alias("b"), F.col("last").alias("last_b"), "letters", F.inline("prefix")).drop("often")
-    # where one edit can have put a bigram: (change of length, change of place)
-    moves = F.array(*(F.struct(F.lit(longer).alias("longer"), F.lit(on).alias("on")) for longer, on in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))))
-    pivots = grams.select(F.col("id").alias("a"), F.col("last").alias("last_a"), "letters", F.inline("pivots"))
-    pivots = pivots.select("a", "last_a", "gram", "letters", "place", F.inline(moves)).select(
-        "a", "last_a", "gram", (F.col("letters") + F.col("longer")).alias("letters"), (F.col("place") + F.col("on")).alias("place")
+    # long words are compared at the end only, as they can have many keys
+    short = F.when(F.length("word") <= SHORT_LETTERS, F.col("word"))
+    prefix_keys = F.flatten(F.transform("prefix", lambda place: F.array(*_keys(place, True), *_keys(place, False))))
+    first, second = F.array_min("pivots"), F.array_max("pivots")
+    pivot_keys = F.array(*(key for longer in (-1, 0, 1) for key in _keys(first, True, longer) + _keys(second, False, longer)))
+    of = lambda side, keys: grams.select(
+        F.col("id").alias(side), F.col("last").alias(f"last_{side}"), short.alias(f"word_{side}"), F.explode(F.array_distinct(keys)).alias("key")
     )
-    met = pivots.join(prefixes, ["gram", "letters", "place"]).where("last_a <= last_b and a != b")
+    close = F.coalesce(F.levenshtein("word_a", "word_b", 1) == 1, F.lit(True))
+    met = of("a", pivot_keys).join(of("b", prefix_keys), "key").where("last_a <= last_b and a != b").where(close)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(words.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}")), side)
