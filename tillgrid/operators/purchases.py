@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgrid.operators.reports import first_rows
+from tillgrid.operators.reports import first_rows, sort_report
 from tillgrid.sources.tables import PURCHASE_FIELDS
 
 LOW = 200
@@ -68,34 +68,23 @@ def total_stats_by_item_count(tx: DataFrame, decimal_scale: int | None = None) -
         sum_total = F.sum(exact).cast(f"decimal(18,{decimal_scale})")
         units = 10**decimal_scale
         avg_total = (F.sum(exact) * units).cast("double") / (units * F.count(F.lit(1)))
-    return (
-        tx.groupBy("num_items")
-        .agg(
-            sum_total.alias("sum_total"),
-            avg_total.alias("avg_total"),
-            F.min(total).alias("min_total"),
-            F.max(total).alias("max_total"),
-        )
-        .orderBy(F.asc_nulls_first("num_items"))
+    stats = tx.groupBy("num_items").agg(
+        sum_total.alias("sum_total"),
+        avg_total.alias("avg_total"),
+        F.min(total).alias("min_total"),
+        F.max(total).alias("max_total"),
     )
+    return sort_report(stats, ["num_items"])
 
 
 def items_per_customer(tx: DataFrame) -> DataFrame:
     """Per cust_id (NULL is a group): item_count, the sum of num_items, ordered by cust_id."""
-    return (
-        tx.groupBy("cust_id")
-        .agg(F.sum("num_items").alias("item_count"))
-        .orderBy(F.asc_nulls_first("cust_id"))
-    )
+    return sort_report(tx.groupBy("cust_id").agg(F.sum("num_items").alias("item_count")), ["cust_id"])
 
 
 def transactions_per_customer(tx: DataFrame) -> DataFrame:
     """Per cust_id (NULL is a group): trans_count, the number of rows, ordered by cust_id."""
-    return (
-        tx.groupBy("cust_id")
-        .agg(F.count(F.lit(1)).alias("trans_count"))
-        .orderBy(F.asc_nulls_first("cust_id"))
-    )
+    return sort_report(tx.groupBy("cust_id").agg(F.count(F.lit(1)).alias("trans_count")), ["cust_id"])
 
 
 def high_spend_per_customer(tx: DataFrame, high: float = HIGH) -> DataFrame:

@@ -20,18 +20,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def max_before(df: DataFrame, group: str, order: str, value: str, out: str, bits: int = 10) -> DataFrame:
+def max_before(df: DataFrame, group: str, order: str, value: str, out: str, bits: int = 10,
+               then: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``out``: the largest ``value`` among rows of the same ``group`` with a smaller ``order``
-    (NULL for a group's first row). ``order`` is an integer column, unique within a group."""
+    (NULL for a group's first row). ``order`` is an integer column; rows of a group that share it are
+    ordered by the columns ``then``, which leave no ties."""
     earlier = Window.unboundedPreceding, -1
     bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     if bounds is None or bounds.lo is None:
-        return df.withColumn(out, F.max(value).over(Window.partitionBy(group).orderBy(order).rowsBetween(*earlier)))
+        return df.withColumn(out, F.max(value).over(Window.partitionBy(group).orderBy(order, *then).rowsBetween(*earlier)))
     span = int(bounds.hi) - int(bounds.lo) + 1
     levels = max(1, -(-span.bit_length() // bits))
 
     rows = df.withColumn("_g1", F.shiftright(F.col(order), bits))
-    in_block = Window.partitionBy(group, "_g1").orderBy(order).rowsBetween(*earlier)
+    in_block = Window.partitionBy(group, "_g1").orderBy(order, *then).rowsBetween(*earlier)
     rows = rows.withColumn("_e0", F.max(value).over(in_block))
 
     # per level k (1..levels): one row per block g_k with its maximum and the maximum of its earlier siblings

@@ -16,6 +16,7 @@ from tillgrid.functions.grid import DEFAULT_GRID, Grid
 from tillgrid.operators import cells
 from tillgrid.operators import purchases as ops
 from tillgrid.plans.workspace import new_run_dir
+from tillgrid.sources import file_table
 from tillgrid.sources.lines import (
     PURCHASE_FIELDS,
     malformed_lines,
@@ -24,7 +25,7 @@ from tillgrid.sources.lines import (
     valid_points,
     valid_purchases,
 )
-from tillgrid.sources.tables import read_point_lines, read_purchase_lines, read_purchases
+from tillgrid.sources.tables import PURCHASES_SCHEMA, read_point_lines, read_purchase_lines, read_purchases, table_path
 
 
 def written(frame: DataFrame, path: str) -> DataFrame:
@@ -188,19 +189,24 @@ def merge_purchases(purchases: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
-def merge_feed(spark: SparkSession, purchases: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Writes the merged table to ``out_dir/purchases`` and the malformed lines to
-    ``out_dir/malformed``, and returns the merged table as read back."""
+def merge_feed(spark: SparkSession, table: str, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Merges purchase lines into the purchase table at ``table`` (see :mod:`tillgrid.sources.file_table`).
+
+    Only files with a purchase that the lines replace are written anew. ``out_dir`` receives the winning
+    purchases and the malformed lines. Returns the merged table.
+    """
     parsed = parse_purchase_lines(lines)
-    merge_purchases(purchases, parsed).write.mode("errorifexists").parquet(f"{out_dir}/purchases")
-    malformed_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/malformed")
-    return spark.read.parquet(f"{out_dir}/purchases").select(*PURCHASE_FIELDS)
+    written(malformed_lines(parsed), f"{out_dir}/malformed")
+    file_table.merge(spark, table, written(latest_purchases(parsed), f"{out_dir}/latest"), "trans_id")
+    return file_table.read_table(spark, table, PURCHASES_SCHEMA)
 
 
 def merge_feed_into_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts the purchase feed into the purchase table; returns the written merged table."""
+    """Upserts the purchase feed into the purchase table; returns the merged table, of which the stored
+    purchases' files remain a part where they are unchanged."""
     out_dir = new_run_dir(spark, "merge_feed_into_purchases")
-    return merge_feed(spark, read_purchases(spark, data_dir), read_purchase_lines(spark, data_dir), out_dir)
+    file_table.adopt(spark, table_path(data_dir, "purchases"), f"{out_dir}/purchases")
+    return merge_feed(spark, f"{out_dir}/purchases", read_purchase_lines(spark, data_dir), out_dir)
 
 
 def selection_changes_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -338,3 +338,15 @@ FROM (SELECT * FROM judged WHERE state = 'before') b
 FULL JOIN (SELECT * FROM judged WHERE state = 'after') a USING (cust_id)
 WHERE coalesce(a.chosen, false) <> coalesce(b.chosen, false)
 """
+
+PURCHASE_VERSIONS = "WITH " + _PARSED_PURCHASES + """
+, compared AS (
+    SELECT *, row_number() OVER arrivals = 1 OR (cust_id, total, num_items, description) IS DISTINCT FROM
+              (lag(cust_id) OVER arrivals, lag(total) OVER arrivals, lag(num_items) OVER arrivals, lag(description) OVER arrivals) AS opens
+    FROM valid_purchases
+    WINDOW arrivals AS (PARTITION BY trans_id ORDER BY received_at, line_id)
+)
+SELECT line_id, trans_id, cust_id, total, num_items, description, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY trans_id ORDER BY received_at, line_id) AS valid_to
+FROM compared WHERE opens
+"""

@@ -27,6 +27,7 @@ LINE_COLUMNS = [
     ("line", "string"),
 ]
 
+PURCHASES_SCHEMA = ", ".join(f"{name} {type_}" for name, type_ in PURCHASE_COLUMNS)
 LINES_SCHEMA = ", ".join(f"{name} {type_}" for name, type_ in LINE_COLUMNS)
 
 

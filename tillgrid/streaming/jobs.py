@@ -36,10 +36,12 @@ from tillgrid.streaming.sinks import (
     read_batches,
     run_available,
     start_available,
+    take_snapshot,
     update_changes,
 )
 
 HOUR = "1 hour"
+SNAPSHOT_BATCHES = 50
 
 
 def _checkpoint(out_dir: str, name: str) -> str:
@@ -57,9 +59,13 @@ def _valid(parsed: DataFrame) -> DataFrame:
 
 def _running(spark: SparkSession, aggregate: DataFrame, out_dir: str, name: str, keys: list[str],
              *alongside: StreamingQuery) -> DataFrame:
-    """Runs a running aggregate (with the queries started ``alongside`` it) and returns its current values."""
+    """Runs a running aggregate (with the queries started ``alongside`` it) and returns its current values.
+
+    Once SNAPSHOT_BATCHES batches of changes have come since the last snapshot, a new one is taken.
+    """
     table = f"{out_dir}/{name}"
     finish(update_changes(aggregate, table, _checkpoint(out_dir, name)), *alongside)
+    take_snapshot(spark, table, aggregate.schema, keys, SNAPSHOT_BATCHES)
     return latest_per_key(spark, table, aggregate.schema, keys)
 
 
