@@ -24,7 +24,7 @@ def stamps(files):
 
 
 def rows(df):
-    return sorted(df.collect(), key=str)
+    return sorted(map(str, df.collect()))
 
 
 def test_merge_rewrites_only_files_with_replaced_purchases(spark, sf0001, scratch):

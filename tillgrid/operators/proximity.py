@@ -39,16 +39,11 @@ def near_point_counts(points: DataFrame, radius: int = 20, strip: int = STRIP) -
     strip_of = lambda x: F.floor(x / strip)
     first, last = F.col("x") - F.col("dx"), F.col("x") + F.col("dx")
     cut = runs.select("*", F.explode(F.sequence(strip_of(first), strip_of(last))).alias("strip"))
-    none = F.lit(None).cast("long")
+    edge = lambda x, change: F.struct(x.alias("x"), change.alias("change"), F.lit(None).cast("long").alias("population"))
+    edges = [edge(F.greatest(first, F.col("strip") * strip), F.col("population")), edge(last + 1, -F.col("population"))]
+    own = F.struct(F.col("x").alias("x"), F.lit(0).cast("long").alias("change"), F.col("population").alias("population"))
     here = (F.col("dy") == 0) & (F.col("strip") == strip_of(F.col("x")))
-    changes = cut.select(
-        (F.col("y") + F.col("dy")).alias("y"), "strip",
-        F.inline(F.array(
-            F.struct(F.greatest(first, F.col("strip") * strip).alias("x"), F.col("population").alias("change"), none.alias("population")),
-            F.struct((last + 1).alias("x"), (-F.col("population")).alias("change"), none.alias("population")),
-            F.struct(F.col("x").alias("x"), F.lit(0).cast("long").alias("change"), F.when(here, F.col("population")).alias("population")),
-        )),
-    )
+    changes = cut.select((F.col("y") + F.col("dy")).alias("y"), "strip", F.inline(F.when(here, F.array(*edges, own)).otherwise(F.array(*edges))))
     merged = changes.groupBy("y", "strip", "x").agg(F.sum("change").alias("change"), F.sum("population").alias("population"))
     along = Window.partitionBy("y", "strip").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -25,31 +25,29 @@ def linked_pairs(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return shifted.join(ids.select(F.col("cell_id").alias("other_id")), "other_id", "left_semi")
 
 
+def smallest_linked(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """(node, label) of every node of ``links(a, b)``; label is the smallest node that it is linked with, over any number of links."""
+    both = links.select("a", "b").union(links.select("b", "a")).checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        seen = labels.select(F.col("node").alias("b"), F.col("label").alias("seen"))
+        offered = both.join(seen, "b").groupBy(F.col("a").alias("node")).agg(F.min("seen").alias("offer"))
+        step = labels.join(offered, "node").select("node", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
+        via = labels.select(F.col("node").alias("label"), F.col("label").alias("via"))
+        jumped = step.join(via, "label").select("node", "old", F.least("label", "via").alias("label")).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where("label != old").isEmpty():
+            return labels
+    raise RuntimeError(f"no end of links after {max_rounds} rounds")
+
+
 def connected_regions(cells: DataFrame, grid: Grid = DEFAULT_GRID, max_rounds: int = 1000) -> DataFrame:
     """cell_id, region_id (smallest cell_id of its region), region_cells for each cell of ``cells``."""
-    # the input is computed once; links and labels start from the checkpointed ids
+    # the input is computed once
     ids = cells.select("cell_id").distinct().checkpoint()
-    links = linked_pairs(ids, grid).checkpoint()
-    labels = ids.select("cell_id", F.col("cell_id").alias("label"))
-    for _ in range(max_rounds):
-        offered = (
-            links.join(labels.select(F.col("cell_id").alias("other_id"), F.col("label").alias("_l")), "other_id")
-            .groupBy("cell_id")
-            .agg(F.min("_l").alias("_offer"))
-        )
-        step = labels.join(offered, "cell_id", "left").select(
-            "cell_id", F.col("label").alias("_old"), F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("cell_id").alias("label"), F.col("label").alias("_via")), "label", "left"
-        ).select("cell_id", "_old", F.least("label", F.coalesce("_via", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).count()
-        labels = jumped.select("cell_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected_regions did not converge in {max_rounds} rounds")
+    labels = smallest_linked(linked_pairs(ids, grid).toDF("a", "b"), max_rounds)
+    # a cell without neighbours is a region of its own
+    labels = ids.join(labels, ids.cell_id == labels.node, "left").select("cell_id", F.coalesce("label", "cell_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("region_cells"))
     return labels.join(sizes, "label").select("cell_id", F.col("label").alias("region_id"), "region_cells")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
-from tillgrid.operators import cells, estimates, models, proximity, regions
+from tillgrid.operators import cells, clusters, estimates, hotspots, models, neighbors, proximity, regions
 from tillgrid.plans.workspace import shared_root
 from tillgrid.sources.tables import read_points
 
@@ -150,3 +150,25 @@ def kmeans_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per position, how many points lie within one cell's side (20 units) of it, wherever cell borders fall."""
     return proximity.near_point_counts(read_points(spark, data_dir), DEFAULT_GRID.cell_size)
+
+
+def adaptive_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid's points in squares that get smaller where points crowd, of up to 1,000 points each."""
+    return hotspots.adaptive_cells(read_points(spark, data_dir), DEFAULT_GRID)
+
+
+def hot_spot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell's Getis-Ord score, and whether it lies in a crowd too large to be chance."""
+    return hotspots.hot_spots(read_points(spark, data_dir), DEFAULT_GRID)
+
+
+def nearest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight nearest other positions of every position."""
+    shared_root(spark)  # the rounds are checkpointed
+    return neighbors.nearest_positions(read_points(spark, data_dir))
+
+
+def point_clusters_by_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position with its cluster of any shape, if it is in one."""
+    shared_root(spark)  # intermediate results are checkpointed
+    return clusters.density_clusters(read_points(spark, data_dir))
