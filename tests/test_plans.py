@@ -23,7 +23,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 
 BATCH_JOBS = sorted(
-    (name, fn) for name, fn in job_catalog().items() if fn.__module__ != "tillgrid.streaming.jobs"
+    (name, fn) for name, fn in job_catalog().items() if not fn.__module__.startswith("tillgrid.streaming")
 )
 
 

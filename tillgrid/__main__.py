@@ -16,10 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillgrid.plans import arrival_jobs, feed_jobs, grid_jobs, purchase_jobs
+from tillgrid.plans import arrival_jobs, feed_jobs, grid_jobs, history_jobs, purchase_jobs
 from tillgrid.streaming import jobs as stream_jobs
+from tillgrid.streaming import silences
 
-JOB_MODULES = (purchase_jobs, grid_jobs, feed_jobs, arrival_jobs, stream_jobs)
+JOB_MODULES = (purchase_jobs, grid_jobs, feed_jobs, arrival_jobs, history_jobs, stream_jobs, silences)
 
 
 def job_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -10,7 +10,7 @@ skew; HLL sketches can also be stored per period and merged later with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
@@ -78,3 +78,36 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFr
     The seed makes reruns over the same input and partitioning return the same rows.
     """
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def daily_customer_sketches(parsed_lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(day, sketch) of every UTC day with valid purchase lines; a sketch stands for the different customers of its day.
+
+    Sketches of the same day from different lines add up, so new lines only add rows for their own days.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int")).alias("day")
+    return parsed_lines.where("is_valid").groupBy(day).agg(F.hll_sketch_agg("cust_id", lg_k).alias("sketch"))
+
+
+def distinct_by_day_range(sketches: DataFrame) -> DataFrame:
+    """from_day, to_day and the estimated number of different ``customers``, for every two days of ``sketches`` in order.
+
+    Sketches are united over 1, 2, 4, ... days with lines in a row. Any range is two of these that may overlap, as
+    a customer counts once however many of the united sketches have them; so no range is added up day by day.
+    """
+    days = sketches.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    number = F.row_number().over(Window.orderBy("day")) - 1  # one row per day
+    spans = days.select("day", number.alias("start"), F.lit(0).alias("level"), "sketch").checkpoint()
+    numbered, count, level, every = spans.select("day", "start"), spans.count(), 0, spans.drop("day")
+    while 2 ** (level + 1) <= count:
+        last = every.where(F.col("level") == level)
+        later = last.select((F.col("start") - 2**level).alias("start"), F.col("sketch").alias("later"))
+        wider = last.join(later, "start").select("start", F.lit(level + 1).alias("level"), F.hll_union("sketch", "later").alias("sketch"))
+        every, level = every.unionByName(wider).checkpoint(), level + 1
+    ranges = numbered.select(F.col("day").alias("from_day"), "start", F.explode(F.sequence("start", F.lit(max(count - 1, 0)))).alias("end"))
+    ranges = ranges.withColumn("level", F.floor(F.log2(F.col("end") - F.col("start") + 1)).cast("int"))
+    second = every.select(F.col("start").alias("second"), "level", F.col("sketch").alias("other"))
+    joined = ranges.withColumn("second", F.col("end") + 1 - F.pow(F.lit(2), F.col("level")).cast("int"))
+    joined = joined.join(every, ["start", "level"]).join(second, ["second", "level"])
+    last_day = numbered.select(F.col("day").alias("to_day"), F.col("start").alias("end"))
+    return joined.join(last_day, "end").select("from_day", "to_day", F.hll_sketch_estimate(F.hll_union("sketch", "other")).cast("double").alias("customers"))

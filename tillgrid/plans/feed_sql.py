@@ -350,3 +350,12 @@ SELECT line_id, trans_id, cust_id, total, num_items, description, received_at AS
        lead(received_at) OVER (PARTITION BY trans_id ORDER BY received_at, line_id) AS valid_to
 FROM compared WHERE opens
 """
+
+SILENCES_OVER_A_WEEK = "WITH " + _PARSED_PURCHASES + """
+, buys AS (
+    SELECT cust_id, received_at AS silent_since, lead(received_at) OVER (PARTITION BY cust_id ORDER BY received_at) AS ended_at
+    FROM valid_purchases WHERE total >= 200
+)
+SELECT cust_id, silent_since, ended_at FROM buys
+WHERE coalesce(ended_at, (SELECT max(received_at) FROM purchase_lines)) - silent_since > INTERVAL 168 HOURS
+"""

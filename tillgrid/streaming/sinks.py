@@ -120,13 +120,15 @@ def update_changes(aggregate: DataFrame, table: str, checkpoint: str) -> Streami
     return start_available(writer, checkpoint)
 
 
-def latest_per_key(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current value of every key of a change table: its row of the highest batch id.
+def latest_per_key(spark: SparkSession, table: str, schema: StructType, keys: list[str], before: int | None = None) -> DataFrame:
+    """The current value of every key of a change table, or its value ``before`` a batch: the row of the highest batch id.
 
     ``max_by`` aggregates partially before the shuffle, so this is one pass
     over the changes.
     """
     changes = _changes(spark, table, schema)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
