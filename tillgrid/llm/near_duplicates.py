@@ -118,7 +118,7 @@ def pairs_sharing_changes(led: DataFrame, cells: DataFrame, labels: DataFrame, s
     # rounding must not raise a bound
     slack = 1e-6
     changed = stored(changed.select(
-        "leader", "text_hash", "label", F.concat("lacks", "adds").alias("changes"), (F.col("v") > -slack).alias("unlike"),
+        "leader", "text_hash", "label", "w", "v", F.concat("lacks", "adds").alias("changes"), (F.col("v") > -slack).alias("unlike"),
         # changes shared with a similar text that is unlike the leader, and with one that is like it
         F.greatest(F.floor(F.col("w") / (1 + similarity) - slack) + 1, F.ceil(F.col("v") - slack)).alias("with_unlike"),
         F.greatest(F.ceil(F.col("v") - slack), F.lit(1)).alias("with_like"),
@@ -131,7 +131,7 @@ def pairs_sharing_changes(led: DataFrame, cells: DataFrame, labels: DataFrame, s
     # changes that no other text has come first in the order and are left out here
     place = F.col("place") + F.size("changes") - F.size("ranked")
     rare = changed.join(ranked, ["leader", "text_hash"]).select("*", F.posexplode("ranked").alias("place", "found")).select(
-        "leader", "text_hash", "label", "unlike", F.col("found.change").alias("change"),
+        "leader", "text_hash", "label", "unlike", "w", "v", F.col("found.change").alias("change"), (F.size("changes") - place).alias("left"),
         (place <= F.size("changes") - F.col("with_unlike")).alias("rare"),
         (F.col("unlike") & (place <= F.size("changes") - F.col("with_like"))).alias("known"),
     )
@@ -145,8 +145,10 @@ def pairs_sharing_changes(led: DataFrame, cells: DataFrame, labels: DataFrame, s
     fits = F.expr("""one.leader = other.leader and one.change = other.change and one.label != other.label and (
         (one.unlike and other.unlike and one.rare and other.rare)
         or (one.unlike and not other.unlike and one.known) or (other.unlike and not one.unlike and other.known))""")
+    # the first change that similar texts share leaves enough others for the number that they must share
+    enough = F.least("one.left", "other.left") >= (F.col("one.v") + F.col("other.w")) / (1 + similarity) - slack
     ends = [F.col("one.text_hash"), F.col("other.text_hash")]
-    return one.join(other, fits).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return one.join(other, fits).where(enough).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def link_texts(documents: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
