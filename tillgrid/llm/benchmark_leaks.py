@@ -2,19 +2,19 @@
 
 A spaced seed is a fixed mask over a few neighbouring tokens: the tokens at its
 ones are hashed, those at its zeros are ignored. Benchmark and training text
-that agree except for substituted words still share seed hashes, and the four
-masks below together hit every stretch of 13 tokens with at most two
-substitutions. Equal hashes join a document position with a benchmark position;
+that agree except for substituted words still share seed hashes: the masks
+below together hit every overlap that counts as a leak, wherever its
+substitutions are. Equal hashes join a document position with a benchmark position;
 around each such hit the two texts are laid side by side and compared token by
 token. A document leaks an item if at least 11 tokens agree within a stretch in
 which at least four of five do; for items under 13 tokens, four fifths suffice.
+Items under 8 tokens are found word for word only, by seeds as long as they are.
 
 The benchmark is a stated set of queries. It is taken in blocks of bounded size,
 each of which every document is compared with, so neither grows with the other.
-Tokens are lower-case words; punctuation and spacing are ignored. Items with
-fewer than 8 tokens are too short to tell a leak from chance and match nothing.
-Null and empty texts match nothing. Repeated documents get repeated results;
-repeated items are all reported.
+Tokens are lower-case words; punctuation and spacing are ignored. An item of one
+word is held by every document that has the word. Null and empty texts match
+nothing. Repeated documents get repeated results; repeated items are all reported.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 from tillgrid.llm.common import fresh_names, whole_text
 
 #: Seed masks: 1 takes a token, 0 ignores it.
-MASKS = ("110100111", "11100111", "10111011", "1111011")
+MASKS = ("110100111", "11100111", "10111011", "1111011", "111110001", "10011111", "11110101")
 MIN_MATCHED = 11
 MIN_AGREEMENT = 0.8
-MIN_ITEM_TOKENS = 8
+#: Shorter items allow no substitution.
+MIN_SEEDED_TOKENS = 8
 #: Benchmark text held by a task at once, in characters.
 BLOCK_CHARS = 8_000_000
 #: Training text looked up at once, in characters.
@@ -67,13 +68,13 @@ def seed_hashes(ids: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return positions, hashes ^ (hashes >> np.uint64(32))
 
 
-def best_stretch(equal: np.ndarray, agreement: float = MIN_AGREEMENT) -> int:
-    """Equal tokens in the stretch that stands out most with at least ``agreement`` of its tokens equal."""
-    gains = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - agreement, -agreement))])
-    rises = gains - np.minimum.accumulate(gains)
-    end = int(np.argmax(rises))
-    start = end - int(np.argmin(gains[: end + 1][::-1])) if end else 0
-    return int(equal[start:end].sum())
+def most_equal(equal: np.ndarray, agreement: float = MIN_AGREEMENT) -> int:
+    """The most equal tokens in any stretch with at least ``agreement`` of its tokens equal."""
+    counts = np.concatenate([[0], np.cumsum(equal)])
+    # a stretch agrees enough if this sum does not fall from its start to its end
+    sums = 100 * counts - round(100 * agreement) * np.arange(len(counts))
+    earliest = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    return int((counts - counts[earliest]).max())
 
 
 class SeedTable:
@@ -84,7 +85,7 @@ class SeedTable:
         self.item_ids, self.starts, self.lengths, ids = [], [], [], []
         for item_id, text in items:
             words = tokens(text or "")
-            if len(words) < MIN_ITEM_TOKENS:
+            if not words:
                 continue
             self.item_ids.append(item_id)
             self.starts.append(len(ids))
@@ -94,14 +95,20 @@ class SeedTable:
         self.ids = np.asarray(ids, np.int64)
         self.seeds = []
         for mask in MASKS:
-            positions, hashes = seed_hashes(self.ids, mask)
-            order = np.argsort(hashes, kind="stable")
-            self.seeds.append((hashes[order], positions[order]))
+            self._add_seeds(mask, *seed_hashes(self.ids, mask))
+        for length in {n for n in self.lengths if n < MIN_SEEDED_TOKENS}:
+            positions, hashes = seed_hashes(self.ids, "1" * length)
+            whole = np.isin(positions, [start for start, n in zip(self.starts, self.lengths, strict=True) if n == length])
+            self._add_seeds("1" * length, positions[whole], hashes[whole])
+
+    def _add_seeds(self, mask: str, positions: np.ndarray, hashes: np.ndarray) -> None:
+        order = np.argsort(hashes, kind="stable")
+        self.seeds.append((mask, hashes[order], positions[order]))
 
     def hits(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Distinct (text, item, place in ``ids`` where the item would begin) that share a seed."""
         found = []
-        for mask, (hashes, places) in zip(MASKS, self.seeds, strict=True):
+        for mask, hashes, places in self.seeds:
             positions, wanted = seed_hashes(ids, mask)
             low = np.searchsorted(hashes, wanted, "left")
             if not len(hashes) or not len(wanted):
@@ -133,8 +140,8 @@ class SeedTable:
             low, high = max(begin, last - len(words[row])), min(begin + length, last)
             shift = self.starts[item] - begin
             equal = ids[low:high] == self.ids[low + shift : high + shift]
-            matched = best_stretch(equal)
-            if matched >= min(MIN_MATCHED, MIN_AGREEMENT * length):
+            matched = most_equal(equal)
+            if matched >= (length if length < MIN_SEEDED_TOKENS else min(MIN_MATCHED, MIN_AGREEMENT * length)):
                 found[row][item] = max(found[row].get(item, 0), matched)
         return [
             [{"item_id": self.item_ids[i], "matched_tokens": n, "overlap": n / self.lengths[i]} for i, n in sorted(row.items())]

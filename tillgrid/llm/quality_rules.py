@@ -32,7 +32,7 @@ STATISTICS = ("log_chars", "word_length", "distinct_words", "distinct_lines", "c
 def text_statistics(text: Column, words: Column) -> dict[str, Column]:
     """Statistics of a text column; ``words`` is the text split at white space."""
     chars = F.greatest(F.length(text), F.lit(1))
-    share = lambda pattern: 1 - F.length(F.regexp_replace(text, pattern, "")) / chars
+    share = lambda pattern: (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / chars
     lines = F.split(text, "\n")
     return {
         "log_chars": F.log1p(F.length(text)),
@@ -93,7 +93,12 @@ def tree_paths(description: str, names: tuple[str, ...]) -> list[tuple[tuple[str
 
 
 def fit_rules(examples: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.0005, seed: int = 7) -> RuleEnsemble:
-    """Rules fitted on ``examples``, a stored table with a struct ``statistics`` and a 0/1 ``label``."""
+    """Rules fitted on ``examples``, a stored table with a struct ``statistics`` and a 0/1 ``label``.
+
+    Without examples, every document is good.
+    """
+    if examples.isEmpty():
+        return RuleEnsemble((), 8.0)
     table = examples.select("label", "statistics.*")
     vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(table)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(vectors)

@@ -54,10 +54,17 @@ CAPTURE_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("pay
 
 
 def url_key(url: str | None) -> str:
-    """Sort key of a URL: reversed host name without www, port, path and query, in lower case."""
-    parts = urlsplit((url or "").strip().lower()) if "[" not in (url or "") else None
-    if parts is None or not parts.netloc:
-        return (url or "").strip().lower()
+    """Sort key of a URL: reversed host name without www, port, path and query, in lower case.
+
+    What is no URL with a host is its own key.
+    """
+    plain = (url or "").strip().lower()
+    try:
+        parts = urlsplit(plain)
+    except ValueError:
+        return plain
+    if not parts.netloc or "[" in parts.netloc:
+        return plain
     host, _, port = parts.netloc.rpartition("@")[2].partition(":")
     names = host.removeprefix("www.").split(".")
     return ",".join(reversed(names)) + (f":{port}" if port else "") + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
