@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 import corpus_pipeline
-from tillgrid.llm import benchmark_leaks, quality_rules, web_archive
+from tillgrid.llm import benchmark_leaks, line_templates, quality_rules, web_archive
 
 WORDS = [f"w{i}" for i in range(60)]
 
@@ -29,6 +29,16 @@ def test_short_items_are_found_word_for_word(spark):
     assert found == {(0, 1), (2, 2)}
 
 
+def test_different_statements_of_one_form_stay(spark):
+    texts = {1: "The chairman of the board for this year is Anna\nOrder 17 left the house at 9:30 today",
+             2: "The chairman of the board for this year is Boris\nOrder 4 left the house at 11:05 today"}
+    # made up: the same notice with another name in twelve documents
+    notice = "This copy was printed for the private use of {} and for no other purpose"
+    texts |= {i: f"{WORDS[i]}\n{notice.format(WORDS[i])}" for i in range(10, 22)}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == texts | {2: texts[2].split("\n")[0]} | {i: WORDS[i] for i in range(11, 22)}
+
+
 def test_pages_with_malformed_addresses_are_archived(spark):
     urls = ["http://a]b/x", "http://a℀b.com/", "http://[::1/", "http://[::1]:80/y", "", None, "no address"]  # made up
     pages = spark.createDataFrame([(i, url, f"<p>{i}</p>") for i, url in enumerate(urls)], "page_id long, url string, html string")

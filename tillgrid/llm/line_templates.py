@@ -5,13 +5,14 @@ tokens, then by their leading tokens. Tokens with digits are variable fields
 from the start; tokens are separated by spaces. Below a leaf, a line belongs to the template of another one if
 they differ in at most one quarter of the remaining tokens (one contiguous
 part of four), which then is a variable field too; lines of fewer than eight tokens must
-agree in all of them. A template that occurs in more than one document is
-recurring: it stays where it first occurs, in the document of the smallest
-doc_id, and is dropped everywhere else, so no content leaves the corpus.
-
-Lines of one to four tokens match only as a whole, digits included. Two documents
-can have such a line in common by chance, so it recurs once three documents have
-it. Blank lines are layout and stay. Null texts stay null and
+agree in all of them. A recurring template stays where it first occurs, in the
+document of the smallest doc_id, and is dropped everywhere else.
+
+How many documents make a template recurring depends on what they have in common.
+Lines that differ in numbers at most recur from two documents on. Lines that differ
+in words can be different statements of the same form, and are boilerplate only once
+ten documents have them. Lines of one to four tokens match only as a whole, digits
+included, and recur from three documents on, as two can share one by chance. Blank lines are layout and stay. Null texts stay null and
 texts without recurring lines stay as they are. A document whose lines all
 recur keeps its row with an empty text. A document without an id is known by the
 hash of its text; repeated rows count as one document and get equal results.
@@ -24,9 +25,12 @@ from pyspark.sql import functions as F
 
 from tillgrid.llm.common import fresh_names, stored, whole_text
 
-#: Shorter lines have no variable fields, and recur in at least so many documents.
+#: Shorter lines have no variable fields.
 MIN_TOKENS = 5
+#: Documents that make a line recurring: if all words agree, if it is short, and if words vary.
+SAME_WORDS_DOCUMENTS = 2
 SHORT_LINE_DOCUMENTS = 3
+VARYING_WORDS_DOCUMENTS = 10
 MIN_VARIABLE_TOKENS = 8
 LEADING_TOKENS = 3
 PARTS = 4
@@ -55,24 +59,25 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def template_keys(leaf: Column, parts: Column, variable: Column) -> Column:
-    """One key for the whole line and, where fields may vary, one for each part left out."""
-    whole = F.xxhash64(leaf, parts)
-    without = [F.xxhash64(leaf, F.lit(i), *(parts[j] for j in range(PARTS) if j != i)) for i in range(PARTS)]
+def template_keys(leaf: Column, parts: Column, variable: Column, short: Column) -> Column:
+    """(template, documents that make it recurring) of the whole line and, where words may vary, without each part."""
+    key = lambda needed, *fields: F.struct(F.xxhash64(*fields).alias("template"), needed.alias("needed"))
+    whole = key(F.when(short, SHORT_LINE_DOCUMENTS).otherwise(SAME_WORDS_DOCUMENTS), leaf, parts)
+    without = [key(F.lit(VARYING_WORDS_DOCUMENTS), leaf, F.lit(i), *(parts[j] for j in range(PARTS) if j != i)) for i in range(PARTS)]
     return F.when(variable, F.array(whole, *without)).otherwise(F.array(whole))
 
 
-def recurring(lines: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in more than one document, and their first document and line."""
-    found = lines.groupBy(key).agg(F.min(F.struct("id", "line")).alias("first"), F.max("id").alias("last"))
-    return found.where("first.id < last").select(key, "first")
+def shared_leaves(lines: DataFrame) -> DataFrame:
+    """The leaves with lines of more than one document."""
+    found = lines.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return found.where("first < last").select("leaf")
 
 
-def recurring_short_lines(lines: DataFrame) -> DataFrame:
-    """The templates of short lines that occur in enough documents, and their first document and line."""
-    once = lines.groupBy("template", "id").agg(F.min("line").alias("line"))
-    found = once.groupBy("template").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("documents"))
-    return found.where(F.col("documents") >= SHORT_LINE_DOCUMENTS).select("template", "first")
+def recurring_templates(lines: DataFrame) -> DataFrame:
+    """The templates of ``lines`` that occur in enough documents, and their first document and line."""
+    once = lines.groupBy("template", "needed", "id").agg(F.min("line").alias("line"))
+    found = once.groupBy("template", "needed").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("documents"))
+    return found.where("documents >= needed").select("template", "first")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
@@ -80,11 +85,10 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     job = "line-templates"
     lines = stored(parsed_lines(documents), job)
     # most lines are alone in their leaf and need no closer look
-    leaves = stored(recurring(lines, "leaf").select("leaf"), job)
-    keys = template_keys(F.col("leaf"), F.col("parts"), F.col("variable"))
-    candidates = stored(lines.join(leaves, "leaf").select("id", "text_hash", "line", "short", F.explode(keys).alias("template")), job)
-    templates = recurring(candidates.where("not short"), "template").union(recurring_short_lines(candidates.where("short")))
-    templates = stored(templates, job)
+    leaves = stored(shared_leaves(lines), job)
+    keys = template_keys(F.col("leaf"), F.col("parts"), F.col("variable"), F.col("short"))
+    candidates = stored(lines.join(leaves, "leaf").select("id", "text_hash", "line", F.inline(keys)), job)
+    templates = stored(recurring_templates(candidates), job)
     later = candidates.join(templates, "template").where("id != first.id or line != first.line")
     return later.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
 
