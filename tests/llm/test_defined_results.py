@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 import corpus_pipeline
-from tillgrid.llm import benchmark_leaks, line_templates, quality_rules, web_archive
+from tillgrid.llm import benchmark_leaks, html_text, line_templates, quality_rules, web_archive
 
 WORDS = [f"w{i}" for i in range(60)]
 
@@ -75,3 +75,21 @@ def test_pipeline_keeps_clean_documents_only(spark, scratch):
 def test_pipeline_of_empty_tables(spark, scratch):
     made_up_tables(spark, scratch, [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+PROSE = "This is a long sentence of the article that has all the words it needs to be content of the page."
+# made-up pages: names with more to them than a side part, omitted end tags, and an article element that is a teaser
+PAGES = {
+    f'<article><p>{PROSE}<section id="related-work"><p>{PROSE}</section><div class="related-posts"><p>Read this too</div></article>': [PROSE] * 2,
+    f'<article><div class="search-algorithms"><p>{PROSE}</div></article>': [PROSE],
+    f'<article><div class="entry-header"><h1>The title</h1></div><p>{PROSE}</article>': ["The title", PROSE],
+    f"<head><title>t</title><body><p>{PROSE}": [PROSE],
+    f'<table><tr><td class="sidebar">menu<td>{PROSE}</table>': [PROSE],
+    f"<article><h2>Teaser</h2></article><div><p>{PROSE}<p>{PROSE}</div>": [PROSE] * 2,
+    f"<p>{PROSE}" * 3_000: [PROSE] * 3_000,
+}
+
+
+@pytest.mark.parametrize("page", PAGES, ids=range(len(PAGES)))
+def test_article_text_is_kept(page):
+    assert [line for line in html_text.main_text(page).split("\n") if line != "Teaser"] == PAGES[page]

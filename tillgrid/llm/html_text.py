@@ -62,6 +62,11 @@ SIDE_NAMES = frozenset(
     navigation newsletter notice notification pagination popup promo promotion related replies respond search share
     sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split()
 )
+#: Words that add nothing to such a name.
+PART_NAMES = frozenset(
+    """area bar block bottom box button buttons col column container content form group inner item items left link links
+    list main outer panel post posts primary right row secondary section site slot text top unit wrap wrapper""".split()
+)
 #: Words among them whose articles are comments or teasers, and names that say so only if nothing is added to them.
 APART_WORDS = frozenset("comment comments disqus related replies respond sponsored".split())
 APART_NAMES = frozenset("complementary sidebar".split())
@@ -76,6 +81,12 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
 _NAME = re.compile(r"[a-z]+")
+#: Elements that end where one of these begins, if their end tag is left out.
+_ENDED_BY = {
+    "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    "option": {"option"}, "head": (BLOCK_TAGS | {"body"}) - {"head"},
+}
 #: Names that tell what else is on the page, such as has-sidebar.
 _LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")
 
@@ -110,12 +121,18 @@ class _Scope:
     hidden: bool = False
 
 
-def _side_names(attributes: str) -> tuple[bool, bool]:
-    """Whether class, id or role name a side part of the page, and one whose articles are not the page's own."""
+def _side_names(attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether class, id or role name a side part of the page, and one whose articles are not the page's own.
+
+    Outside an article one word of a name is enough. Inside, all its words must say so, as in ``related-posts``:
+    ``related-work`` is a section of the text.
+    """
     found = _NAMING.findall(attributes) if "=" in attributes else ()
-    names = [name for groups in found for name in "".join(groups).lower().split() if not _LAYOUT.match(name)]
-    words = {word for name in names for word in _NAME.findall(name)}
-    return not SIDE_NAMES.isdisjoint(words), not (APART_WORDS.isdisjoint(words) and APART_NAMES.isdisjoint(names))
+    names = [set(_NAME.findall(name)) for groups in found for name in "".join(groups).lower().split() if not _LAYOUT.match(name)]
+    if in_article:
+        names = [words for words in names if words <= SIDE_NAMES | PART_NAMES]
+    side = any(not SIDE_NAMES.isdisjoint(words) for words in names)
+    return side, any(not APART_WORDS.isdisjoint(words) or len(words) == 1 and words <= APART_NAMES for words in names)
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -165,6 +182,9 @@ def page_blocks(page: str) -> list[Block]:
             links = 0
         if tag in VOID_TAGS:
             continue
+        if not closing:
+            while tag in _ENDED_BY.get(scopes[-1].tag, ()):
+                open_tags[scopes.pop().tag] -= 1
         if closing:
             if open_tags.get(tag):
                 while True:
@@ -175,7 +195,7 @@ def page_blocks(page: str) -> list[Block]:
         elif tag in HIDDEN_TAGS or tag in BLOCK_TAGS - {"p", "html", "body"} - HEADINGS:
             outer = scopes[-1]
             article = tag in ("article", "main")
-            named, apart = (False, False) if article else _side_names(attributes)
+            named, apart = (False, False) if article else _side_names(attributes, outer.in_article and not outer.aside)
             side = tag in SIDE_TAGS or named
             own = article and not outer.apart
             if article or side or tag == "form":
@@ -212,7 +232,9 @@ def first_pass(block: Block, min_words: int = 10, min_stops: float = 0.2, max_li
 def content_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks that both passes call content."""
     labels = [first_pass(block) for block in blocks]
-    marked = any(block.in_article for block in blocks)
+    # a page that marks its article has no content outside it, unless what it marks is a mere teaser
+    prose = lambda marked: sum(b.words for b, label in zip(blocks, labels, strict=True) if label and b.in_article == marked)
+    marked = any(block.in_article for block in blocks) and prose(True) >= prose(False)
     regions: dict[int, list[int]] = {}
     for i, block in enumerate(blocks):
         regions.setdefault(block.region, []).append(i)
@@ -231,7 +253,6 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
                 continue
             near = [(abs(n - m), not label) for m, label in filter(None, (before[n], last))]
             labels[i] = not min(near)[1] if near else default
-    # a page that marks its article has no content outside it
     return [b for b, label in zip(blocks, labels, strict=True) if label and (b.in_article or not marked)]
 
 
