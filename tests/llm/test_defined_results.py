@@ -29,6 +29,17 @@ def test_short_items_are_found_word_for_word(spark):
     assert found == {(0, 1), (2, 2)}
 
 
+def test_benchmark_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks.benchmark_blocks, "__defaults__", (100,))
+    items = [(i, " ".join(WORDS[i : i + 12])) for i in range(0, 40, 4)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert len(benchmark_leaks.benchmark_blocks(benchmark)) > 3
+    documents = spark.createDataFrame([(i, f"before {text} after") for i, text in items] + [(99, "nothing of it"), (None, None)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_items(documents, benchmark).collect()}
+    assert found == {(i, i) for i, _ in items}
+    assert {r.doc_id for r in benchmark_leaks.drop_leaking(documents, benchmark).collect()} == {99, None}
+
+
 def test_different_statements_of_one_form_stay(spark):
     texts = {1: "The chairman of the board for this year is Anna\nOrder 17 left the house at 9:30 today",
              2: "The chairman of the board for this year is Boris\nOrder 4 left the house at 11:05 today"}

@@ -10,8 +10,9 @@ token. A document leaks an item if at least 11 tokens agree within a stretch in
 which at least four of five do; for items under 13 tokens, four fifths suffice.
 Items under 8 tokens are found word for word only, by seeds as long as they are.
 
-The benchmark is a stated set of queries. It is taken in blocks of bounded size,
-each of which every document is compared with, so neither grows with the other.
+The benchmark is a stated set of queries. It is stored in blocks of bounded size in
+the shared folder, and every document is compared with each block where the
+document is read: no text is shuffled, and a task holds one block at a time.
 Tokens are lower-case words; punctuation and spacing are ignored. An item of one
 word is held by every document that has the word. Null and empty texts match
 nothing. Repeated documents get repeated results; repeated items are all reported.
@@ -19,15 +20,19 @@ nothing. Repeated documents get repeated results; repeated items are all reporte
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyarrow import dataset
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.llm.common import fresh_names, whole_text
+from tillgrid.llm.common import fresh_names, open_store, stored, whole_text
+from tillgrid.plans.workspace import new_run_dir
 
 #: Seed masks: 1 takes a token, 0 ignores it.
 MASKS = ("110100111", "11100111", "10111011", "1111011", "111110001", "10011111", "11110101")
@@ -149,21 +154,41 @@ class SeedTable:
         ]
 
 
-def benchmark_blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> Iterator[SeedTable]:
-    """Seed tables of the benchmark, in as many blocks as its size asks for."""
+@dataclass(frozen=True)
+class Block:
+    """One of the parts in which a benchmark is stored in a shared folder."""
+
+    folder: str
+    number: int
+
+
+def benchmark_blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> list[Block]:
+    """Stores the benchmark in blocks of about ``chars`` characters, at least one."""
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-size // chars)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield SeedTable([(row.item_id, row.text) for row in rows])
+    count = max(1, -(-size // chars))
+    folder = new_run_dir(benchmark.sparkSession, "benchmark")
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+    # rows of a block lie together, so that a reader skips the rest by the files' statistics
+    items.repartitionByRange("block").sortWithinPartitions("block").write.parquet(folder)
+    return [Block(folder, number) for number in range(count)]
+
 
+@functools.lru_cache(maxsize=1)
+def seed_table(block: Block) -> SeedTable:
+    """The seeds of a block, read where they are needed; a worker process keeps the last one."""
+    store, root = open_store(block.folder)
+    stored_items = dataset.dataset(root, filesystem=store, format="parquet")
+    items = stored_items.to_table(columns=["item_id", "text"], filter=dataset.field("block") == block.number)
+    return SeedTable(list(zip(items["item_id"].to_pylist(), items["text"].to_pylist(), strict=True)))
 
-def leaks_in(text: Column, table: SeedTable) -> Column:
+
+def leaks_in(text: Column, block: Block) -> Column:
     """The leaked items of one benchmark block for a text column."""
 
     @F.pandas_udf(MATCHES)
     def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = seed_table(block)
         for series in batches:
             found, part, size = [], [], 0
             for value in series:
@@ -179,18 +204,22 @@ def leaks_in(text: Column, table: SeedTable) -> Column:
     return matches(text)
 
 
-def with_leaks(documents: DataFrame, benchmark: DataFrame, name: str = "leaks") -> DataFrame:
-    """``documents`` with an array column ``name`` of the benchmark items that each holds."""
-    found = [leaks_in(whole_text(), table) for table in benchmark_blocks(benchmark)]
-    return documents.withColumn(name, F.concat(*found) if found else F.array().cast(MATCHES))
-
-
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and leaked item: doc_id, item_id, matched_tokens, overlap."""
-    return with_leaks(documents.select("doc_id", "text"), benchmark).select("doc_id", F.inline("leaks"))
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    found = [texts.select("doc_id", leaks_in(F.col("text"), block).alias("leaks")) for block in benchmark_blocks(benchmark)]
+    return functools.reduce(DataFrame.unionAll, found).select("doc_id", F.inline("leaks"))
 
 
 def drop_leaking(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item.
+
+    What one block leaves is stored before the next one, so a task holds one block at a time.
+    """
     (leaks,) = fresh_names(documents, "leaks")
-    return with_leaks(documents, benchmark, leaks).where(F.size(leaks) == 0).drop(leaks)
+    first, *others = benchmark_blocks(benchmark)
+    without = lambda rows, block: rows.withColumn(leaks, leaks_in(whole_text(), block)).where(F.size(leaks) == 0).drop(leaks)
+    kept = without(documents, first)
+    for block in others:
+        kept = without(stored(kept, "benchmark-free"), block)
+    return kept

@@ -11,8 +11,10 @@ the entity, the term carries
 
 of the entity's information: 1 if the term is never without it, 0 if they are
 independent. Terms at or above ``REMOVE_AT`` are to be removed wherever they
-occur, terms at or above ``GENERALISE_AT`` replaced by a general word. Evidence
-counts only from different contexts, so a copied passage proves nothing.
+occur, terms at or above ``GENERALISE_AT`` replaced by a general word, provided
+that p(entity | term) is no accident: its lower confidence bound must reach
+``MIN_SHARE``. Two documents suffice if the term is nowhere else, one never does.
+Evidence counts only from different contexts, so a copied passage proves nothing.
 
 Spans are in code points, the end exclusive. Null texts count as empty. Repeated
 rows get equal results and count as one document.
@@ -20,6 +22,8 @@ rows get equal results and count as one document.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +41,13 @@ PATTERNS = {
 }
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-#: Words on each side of an entity that count as its context, from so many characters.
+#: Words on each side of an entity that count as its context.
 CONTEXT_WORDS = 5
-CONTEXT_CHARS = 120
-#: Different contexts in which a term must meet an entity.
-MIN_CONTEXTS = 3
+#: The share of a term's documents that must have it beside the entity, with a confidence of 95%.
+MIN_SHARE = 1 / 3
+CONFIDENCE = 1.645
+#: Documents with less evidence than this can't reach the share.
+MIN_EVIDENCE = math.ceil(MIN_SHARE * CONFIDENCE**2 / (1 - MIN_SHARE))
 REMOVE_AT = 0.95
 GENERALISE_AT = 0.85
 #: Disclosing terms that are sent to every executor; more are joined by a shuffle.
@@ -136,26 +142,41 @@ def entity_contexts(documents: DataFrame) -> DataFrame:
     mentions = with_entities(identified(documents)).select("id", "text_hash", F.inline("entities"))
     value = F.when(F.col("kind") == 0, F.lower("match")).when(F.col("kind") == 1, F.col("match"))
     value = F.coalesce(value, F.regexp_replace("match", "[^0-9]", ""))
-    before = F.regexp_extract_all(F.lower(F.right("before", F.lit(CONTEXT_CHARS))), F.lit(WORD), F.lit(0))
-    after = F.regexp_extract_all(F.lower(F.left("after", F.lit(CONTEXT_CHARS))), F.lit(WORD), F.lit(0))
-    near = F.concat(F.slice(F.reverse(before), 1, CONTEXT_WORDS), F.slice(after, 1, CONTEXT_WORDS))
+    first_words = rf"\A(?:\P{{L}}*+{WORD}){{1,{CONTEXT_WORDS}}}+"
+    words = lambda text: F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    before = words(F.reverse(F.regexp_extract(F.reverse("before"), first_words, 0)))
+    near = F.concat(F.reverse(before), words(F.regexp_extract("after", first_words, 0)))
     mentions = mentions.select("id", "text_hash", F.xxhash64("kind", value).alias("entity"), near.alias("near"))
     return mentions.select("id", "text_hash", "entity", F.xxhash64("near").alias("context"), F.explode_outer("near").alias("term"))
 
 
-def document_words(documents: DataFrame) -> DataFrame:
-    """(id, text_hash, term) for each different word of a document."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    return identified(documents).select("id", "text_hash", F.explode(words).alias("term"))
+def different_words(text: str = "text") -> Column:
+    """One row per different word of a text."""
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))))
+
+
+def term_frequencies(documents: DataFrame, repeats: DataFrame) -> DataFrame:
+    """term and term_documents; ``repeats`` has the number of rows, n, of documents with several."""
+    rows = identified(documents).join(repeats, ["id", "text_hash"], "left")
+    rows = rows.select((1 / F.coalesce("n", F.lit(1))).alias("share"), different_words().alias("term"))
+    return rows.groupBy("term").agg(F.sum("share").alias("term_documents"))
+
+
+def surely(share: Column, trials: Column) -> Column:
+    """Lower confidence bound (Wilson) of a share seen in so many trials."""
+    square = CONFIDENCE**2
+    spread = CONFIDENCE * F.sqrt(share * (1 - share) / trials + square / (4 * trials * trials))
+    return (share + square / (2 * trials) - spread) / (1 + square / trials)
 
 
 def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """``document_words`` that are among ``terms`` (a stored table), with its columns.
+    """id, text_hash and term for each different word of a document that is among ``terms`` (a stored table), with its columns.
 
     The terms are sent to every executor only if they are few; any number works by a shuffle.
     """
     few = terms.count() <= BROADCAST_TERMS
-    return document_words(documents).join(F.broadcast(terms) if few else terms, "term")
+    words = identified(documents).select("id", "text_hash", different_words().alias("term"))
+    return words.join(F.broadcast(terms) if few else terms, "term")
 
 
 def disclosing_terms(documents: DataFrame) -> DataFrame:
@@ -167,13 +188,18 @@ def disclosing_terms(documents: DataFrame) -> DataFrame:
     pairs = contexts.where("term is not null").groupBy("entity", "term").agg(
         F.count_distinct(key).alias("together"), F.count_distinct("context").alias("contexts")
     )
-    pairs = stored(pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity"), job)
+    evidence = F.least("together", "contexts")
+    pairs = stored(pairs.where(evidence >= MIN_EVIDENCE).join(entities, "entity"), job)
+    repeats = identified(documents).groupBy("id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    repeats = stored(repeats.where("n > 1"), job)
+    total = documents.count() - (repeats.agg(F.sum(F.col("n") - 1)).first()[0] or 0)
     # counted before the join, so that no row per document and term passes through it
-    met = document_words(documents).groupBy("term").agg(F.count(F.lit(1)).alias("term_documents"))
-    given_term = F.log(F.least(F.lit(1.0), F.col("together") / F.col("term_documents")))
-    information = -F.log(F.col("entity_documents") / F.lit(float(max(documents.count(), 1))))
-    share = F.when(information > 0, 1 + given_term / information)
-    known = pairs.join(met, "term").groupBy("term").agg(F.max(share).alias("disclosure"))
+    met = term_frequencies(documents, repeats)
+    given_term = F.least(F.lit(1.0), F.col("together") / F.col("term_documents"))
+    information = -F.log(F.col("entity_documents") / F.lit(float(max(total, 1))))
+    share = F.when(information > 0, 1 + F.log(given_term) / information)
+    sure = surely(given_term, evidence / given_term) >= MIN_SHARE
+    known = pairs.join(met, "term").where(sure).groupBy("term").agg(F.max(share).alias("disclosure"))
     return known.where(F.col("disclosure") >= GENERALISE_AT)
 
 

@@ -30,7 +30,7 @@ import json
 import time
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -39,7 +39,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.llm.common import stored, text_slices
+from tillgrid.llm.common import open_store, stored, text_slices
 from tillgrid.plans.workspace import new_run_dir
 
 #: Entries in one compressed block of the index.
@@ -48,6 +48,9 @@ BLOCK_ENTRIES = 1000
 ENTRY = "url_key string, page_id long, url string, file string, offset long, length long"
 ENTRY_SCHEMA = pa.schema([("url_key", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
                           ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+#: A block of the index that can hold a key.
+PLACE = "url_key string, file string, offset long, length long"
+PLACE_SCHEMA = pa.schema([("url_key", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 CAPTURE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 CAPTURE_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
@@ -70,11 +73,6 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(names)) + (f":{port}" if port else "") + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
-def open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder given as a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-
-
 def payload_digest(payload: bytes) -> str:
     """Base-32 SHA-1, as WARC headers have it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -174,43 +172,58 @@ class Archive:
     shards: tuple[tuple[str, str], ...]
 
     def find(self, url_keys: DataFrame) -> DataFrame:
-        """The index entries of all captures of the distinct keys in column ``url_key``."""
+        """The index entries of all captures of the distinct keys in column ``url_key``.
+
+        The directories tell which blocks can hold a key. These blocks are then spread over
+        all tasks, so that a URL with very many captures is not looked up by one of them.
+        """
         folder, names = self.folder, [name for _, name in self.shards]
         if not names:
             return url_keys.sparkSession.createDataFrame([], ENTRY)
         firsts = [key for key, _ in self.shards]
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, root = open_store(folder)
-            directories: dict[int, tuple[list, list]] = {}
-            last: tuple[tuple[int, int] | None, dict[str, list]] = (None, {})
+            loaded, starts, blocks = -1, [], []
             for batch in batches:
                 found = []
                 for key in batch.column(0).to_pylist():
                     # a key may begin in the file and block before the first one that starts with it
                     shard = max(bisect.bisect_left(firsts, key) - 1, 0)
                     while shard < len(names) and firsts[shard] <= key:
-                        if shard not in directories:
-                            directories = {shard: _read_directory(store, f"{root}/{names[shard]}")}
-                        starts, blocks = directories[shard]
+                        if loaded != shard:
+                            starts, blocks = _read_directory(store, f"{root}/{names[shard]}")
+                            loaded = shard
                         block = max(bisect.bisect_left(starts, key) - 1, 0)
-                        with_key = None
                         while block < len(starts) and starts[block] <= key:
-                            if last[0] != (shard, block):
-                                with_key = with_key or store.open_input_file(f"{root}/{names[shard]}")
-                                last = ((shard, block), _read_block(with_key, *blocks[block]))
-                            found += last[1].get(key, ())
+                            found.append((key, names[shard], *blocks[block]))
                             block += 1
-                        if with_key:
-                            with_key.close()
                         shard += 1
                     if len(found) >= 10_000:
-                        yield _entries(found)
+                        yield _batch(found, PLACE_SCHEMA)
+                        found = []
+                yield _batch(found, PLACE_SCHEMA)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = open_store(folder)
+            place, entries = None, {}
+            for batch in batches:
+                found = []
+                for key, file, offset, length in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    if place != (file, offset):
+                        with store.open_input_file(f"{root}/{file}") as source:
+                            place, entries = (file, offset), _read_block(source, offset, length)
+                    found += entries.get(key, ())
+                    if len(found) >= 10_000:
+                        yield _batch(found, ENTRY_SCHEMA)
                         found = []
-                yield _entries(found)
+                yield _batch(found, ENTRY_SCHEMA)
 
         ordered = url_keys.select("url_key").distinct().repartitionByRange("url_key").sortWithinPartitions("url_key")
-        return ordered.mapInArrow(search, ENTRY)
+        # a place is a short row but stands for a block to read: a fixed number keeps places from being put together by size
+        tasks = int(url_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        places = ordered.mapInArrow(locate, PLACE).repartition(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+        return places.mapInArrow(search, ENTRY)
 
     def read(self, entries: DataFrame) -> DataFrame:
         """The records of index entries, each read from its byte range."""
@@ -256,9 +269,9 @@ def _read_block(source: pa.NativeFile, offset: int, length: int) -> dict[str, li
     return entries
 
 
-def _entries(rows: list[list]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) if rows else [[] for _ in ENTRY_SCHEMA]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ENTRY_SCHEMA, strict=True)], schema=ENTRY_SCHEMA)
+def _batch(rows: list[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) if rows else [[] for _ in schema]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
 def create_folder(spark: SparkSession, job: str) -> str:
