@@ -115,6 +115,7 @@ CASES = [
     (jobs.top_dense_cells, sql.TOP_50_DENSE_CELLS, True),
     (jobs.top_dense_cells_all, sql.TOP_50_DENSE_CELLS_ALL_NEIGHBORS, True),
     (jobs.lookup_cells, sql.LISTED_CELL_POPULATIONS, False),
+    (jobs.lookup_cells_in_stored_points, sql.LISTED_CELL_POPULATIONS, False),
     (jobs.empty_cells, sql.CELLS_WITHOUT_POINTS, False),
     (jobs.isolated_cells, sql.CELLS_WITHOUT_OCCUPIED_NEIGHBORS, False),
     (jobs.density_outlier_cells, sql.CELLS_AT_LEAST_THREE_TIMES_NEIGHBOR_MEAN, False),

@@ -80,6 +80,12 @@ class Grid:
     def row_of_cell(self, cell_id: Column) -> Column:
         return F.floor((cell_id - 1) / self.n_cols).cast("int")
 
+    def area_of_cell(self, cell_id: int) -> tuple[int, int, int, int]:
+        """First and last x, first and last y of a cell's positions."""
+        row, col = divmod(cell_id - 1, self.n_cols)
+        x, y = self.x_min + col * self.cell_size, self.y_min + row * self.cell_size
+        return x, x + self.cell_size - 1, y, y + self.cell_size - 1
+
     def valid_position(self, col: Column, row: Column) -> Column:
         """True when a column and row index lie inside the grid."""
         return col.between(0, self.n_cols - 1) & row.between(0, self.n_rows - 1)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.functions.grid import DEFAULT_GRID, Grid
 from tillgrid.operators import cells, clusters, estimates, hotspots, models, neighbors, proximity, regions
-from tillgrid.plans.workspace import shared_root
+from tillgrid.plans.workspace import new_run_dir, shared_root
+from tillgrid.sources import point_store
 from tillgrid.sources.tables import read_points
 
 # A square grid of 500 x 500 cells of 20 units: x 1..10000, y 0..9999.
@@ -91,6 +92,14 @@ def lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.lookup_cells(_pops(spark, data_dir), LOOKUP_CELL_IDS)
 
 
+def lookup_cells_in_stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores all points by area, then counts those of the cells in LOOKUP_CELL_IDS from the files that can hold them."""
+    folder = new_run_dir(spark, "points-by-area")
+    point_store.write_points(read_points(spark, data_dir), folder)
+    found = point_store.points_in(spark, folder, [DEFAULT_GRID.area_of_cell(cell) for cell in LOOKUP_CELL_IDS])
+    return cells.cell_populations(found, DEFAULT_GRID)
+
+
 def empty_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid cells without any point."""
     return cells.empty_cells(_pops(spark, data_dir), DEFAULT_GRID)
