@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 _WS = r"[ \t\n\x0B\f\r]*"
 
 # An optional sign followed by ASCII digits.
-WHOLE_NUMBER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}$"
+WHOLE_NUMBER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}\z"
 
 # A decimal number with an optional fraction and exponent: 12, 12.5, .5, 12., 6.4e+01.
-DECIMAL_PATTERN = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}$"
+DECIMAL_PATTERN = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}\z"
 
 _INF = float("inf")
 
@@ -34,8 +34,3 @@ def finite_decimal(field: Column) -> Column:
     """The field as a double; NULL unless it is a decimal number with a finite value."""
     value = F.regexp_extract(field, DECIMAL_PATTERN, 1).try_cast("double")
     return F.when(F.abs(value) < F.lit(_INF), value)
-
-
-def is_finite(value: Column) -> Column:
-    """True for a non-NULL, non-NaN, non-infinite double."""
-    return F.coalesce(~F.isnan(value) & (F.abs(value) < F.lit(_INF)), F.lit(False))
