@@ -246,7 +246,8 @@ class Archive:
                 source.close()
 
         places = entries.select("file", "offset", "length")
-        return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(fetch, CAPTURE)
+        tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # fixed, as in find
+        return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(fetch, CAPTURE)
 
 
 def _read_directory(store: fs.FileSystem, path: str) -> tuple[list[str], list[tuple[int, int]]]:
