@@ -12,7 +12,7 @@ def test_catalog_holds_the_jobs():
                  "descriptions_bought_together", "selection_changes_after_feed", "ranked_densities_from_files"):
         assert name in catalog
     assert "customer_ratio_stream" not in catalog
-    assert len(catalog) == 87
+    assert len(catalog) == 88
 
 
 def test_runs_a_job_to_parquet(spark, sf0001, scratch):

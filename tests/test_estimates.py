@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
@@ -152,3 +153,13 @@ def test_kmeans_centres_are_the_means_of_their_points(spark, sf0001):
     nearest = ((points[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
     for i, centre in enumerate(centres):
         assert np.allclose(points[nearest == i].mean(axis=0), centre, atol=0.01)
+
+
+def test_kmeans_is_ended_by_convergence_alone(spark, monkeypatch):
+    # evenly spread points can take more than 600 iterations, so the limit given to Spark is what is looked at
+    fit, limits = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda self, df: limits.append(self.getMaxIter()) or fit(self, df))
+    points = spark.createDataFrame([(x, y) for x in (1, 2, 90, 91) for y in (5, 6)], "x int, y int")
+    got = models.kmeans_cells(points, k=2).collect()
+    assert {(r.center_x, r.center_y) for r in got} == {(1.5, 5.5), (90.5, 5.5)}
+    assert limits == [2**31 - 1]
