@@ -59,6 +59,20 @@ def test_nearest_positions_match_brute_force(spark, points):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_crowded_positions_pick_their_nearest_from_lists(spark):
+    # a made-up crowd: every position of a square is taken
+    crowd = frame(spark, [(x, y) for x in range(20) for y in range(20)])
+    cell = [F.floor(F.col(name) / 3).alias(to) for name, to in (("x", "col"), ("y", "row"))]
+    ready, others = crowd.select("x", "y", *cell), crowd.select(F.col("x").alias("near_x"), F.col("y").alias("near_y"), *cell)
+    around = F.array(*(F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy")) for i in (-1, 0, 1) for j in (-1, 0, 1)))
+    listed, paired = (find(ready, others, around, 8, 3) for find in (neighbors._nearest_in_lists, neighbors._nearest_in_pairs))
+    order = ["x", "y", "rank", "near_x", "near_y", "square"]
+    got = sorted(map(tuple, listed.select(order).collect()))
+    assert len(got) == 400 * 8 and got == sorted(map(tuple, paired.select(order).collect()))
+    # pairs would have to be shuffled and sorted for a window
+    assert "Window" not in listed._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("grid,limit", [(Grid(10, 9, 5, 1, 0), 10), (Grid(10, 9, 5, 1, 0), 3), (DEFAULT_GRID, 100)])
 def test_squares_are_split_until_they_hold_few_points(spark, grid, limit):
     points = crowds(6)

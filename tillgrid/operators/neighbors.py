@@ -4,18 +4,24 @@ Positions look for neighbours in their own cell of a square grid and the eight a
 it, once that block holds enough positions. Those whose k-th neighbour is nearer than
 the block's edge are done; the others look again with cells twice as wide. So crowded
 positions meet few others, and only lone ones, of which a cell holds few, search wide.
+
+While cells are small, a block's positions are kept as one list, in which each position
+of the middle cell picks its nearest. Pairs of positions are made only for wide cells,
+and only of those near enough to be sure of.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FIRST_SIDE = 3
 #: A block is searched once it holds so many times k positions; with fewer, the k-th is mostly too far away to be sure of.
 ENOUGH = 3
+#: The widest cells whose blocks are kept as lists, of at most (3 * 24) ** 2 positions.
+LIST_SIDE = 24
 
 
 def distinct_positions(points: DataFrame) -> DataFrame:
@@ -23,6 +29,37 @@ def distinct_positions(points: DataFrame) -> DataFrame:
     return points.where("x is not null and y is not null").select("x", "y").distinct()
 
 
+def _square(near_x: Column, near_y: Column) -> Column:
+    """The squared distance from (x, y); doubles hold it exactly up to distances of 60 million, and none is too large for them."""
+    return F.pow(near_x.cast("double") - F.col("x"), F.lit(2)) + F.pow(near_y.cast("double") - F.col("y"), F.lit(2))
+
+
+def _nearest_in_lists(ready: DataFrame, others: DataFrame, around: Column, k: int, side: int) -> DataFrame:
+    """The ``k`` nearest of those positions of ``ready`` that have as many nearer than their block's edge."""
+    lists = others.groupBy("col", "row").agg(F.collect_list(F.struct("near_x", "near_y")).alias("held")).select("held", "col", "row", F.inline(around))
+    lists = lists.select("held", (F.col("col") + F.col("dx")).alias("col"), (F.col("row") + F.col("dy")).alias("row"))
+    blocks = lists.join(ready.select("col", "row").distinct(), ["col", "row"], "left_semi").groupBy("col", "row")
+    blocks = blocks.agg(F.flatten(F.collect_list("held")).alias("block")).where(F.size("block") >= ENOUGH * k)
+    apart = F.transform("block", lambda p: F.struct(_square(p.near_x, p.near_y).alias("square"), p.near_x.alias("near_x"), p.near_y.alias("near_y")))
+    sure = F.filter(apart, lambda p: (p.square > 0) & (p.square < (side + 1) ** 2))
+    nearest = ready.join(blocks, ["col", "row"]).select("x", "y", F.slice(F.sort_array(sure), 1, k).alias("nearest"))
+    ranked = nearest.where(F.size("nearest") == k).select("x", "y", F.posexplode("nearest").alias("before", "near"))
+    return ranked.select("x", "y", "near.near_x", "near.near_y", "near.square", (F.col("before") + 1).alias("rank"))
+
+
+def _nearest_in_pairs(ready: DataFrame, others: DataFrame, around: Column, k: int, side: int | None) -> DataFrame:
+    """As ``_nearest_in_lists``, by pairs of positions; without ``side``, blocks hold everything and all of ``ready`` are answered."""
+    searched = ready.select("x", "y", "col", "row", F.inline(around))
+    searched = searched.select("x", "y", (F.col("col") + F.col("dx")).alias("col"), (F.col("row") + F.col("dy")).alias("row"))
+    met = searched.join(others, ["col", "row"]).where("x != near_x or y != near_y")
+    met = met.select("x", "y", "near_x", "near_y", _square(F.col("near_x"), F.col("near_y")).alias("square"))
+    nearest = Window.partitionBy("x", "y").orderBy("square", "near_x", "near_y")
+    if side is None:
+        return met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    ranked = met.where(F.col("square") < (side + 1) ** 2).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    return ranked.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("x", "y"))).where(F.col("found") == k).drop("found")
+
+
 def nearest_positions(points: DataFrame, k: int = 8, first_side: int = FIRST_SIDE) -> DataFrame:
     """x, y, rank, near_x, near_y and distance of the ``k`` nearest other positions of every position.
 
@@ -37,24 +74,13 @@ def nearest_positions(points: DataFrame, k: int = 8, first_side: int = FIRST_SID
     while True:
         cell = lambda name: F.floor(F.col(name).cast("long") / side)
         others = positions.select(F.col("x").alias("near_x"), F.col("y").alias("near_y"), cell("x").alias("col"), cell("y").alias("row"))
-        held = others.groupBy("col", "row").agg(F.count(F.lit(1)).alias("held")).select("held", "col", "row", F.inline(around))
-        held = held.groupBy((F.col("col") + F.col("dx")).alias("col"), (F.col("row") + F.col("dy")).alias("row")).agg(F.sum("held").alias("held"))
         ready = pending.select("x", "y", cell("x").alias("col"), cell("y").alias("row"))
-        if side <= extent:
-            ready = ready.join(held.where(F.col("held") >= ENOUGH * k), ["col", "row"], "left_semi")
-        searched = ready.select("x", "y", "col", "row", F.inline(around))
-        searched = searched.select("x", "y", (F.col("col") + F.col("dx")).alias("col"), (F.col("row") + F.col("dy")).alias("row"))
-        # doubles hold the squares of distances up to 60 million exactly, and no distance is too large for them
-        square = F.pow(F.col("near_x").cast("double") - F.col("x"), F.lit(2)) + F.pow(F.col("near_y").cast("double") - F.col("y"), F.lit(2))
-        met = searched.join(others, ["col", "row"]).where("x != near_x or y != near_y").select("x", "y", "near_x", "near_y", square.alias("square"))
-        nearest = Window.partitionBy("x", "y").orderBy("square", "near_x", "near_y")
-        ranked = met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).checkpoint()
         if side > extent:  # every block holds all positions
-            found.append(ranked)
+            found.append(_nearest_in_pairs(ready, others, around, k, None).checkpoint())
             break
-        done = ranked.where((F.col("rank") == k) & (F.col("square") < (side + 1) ** 2)).select("x", "y")
-        found.append(ranked.join(done, ["x", "y"], "left_semi"))
-        pending = pending.join(done, ["x", "y"], "left_anti").checkpoint()
+        search = _nearest_in_lists if side <= LIST_SIDE else _nearest_in_pairs
+        found.append(search(ready, others, around, k, side).checkpoint())
+        pending = pending.join(found[-1].where("rank = 1"), ["x", "y"], "left_anti").checkpoint()
         if pending.isEmpty():
             break
         side *= 2
