@@ -43,6 +43,23 @@ def test_reach_is_a_disc_across_strips_and_extremes(spark, strip):
     assert got == {p: (known.count(p), near(p)) for p in known}
 
 
+def test_counting_shuffles_positions_not_every_run_of_their_discs(spark):
+    # made-up points: every third place of a square
+    points = spark.createDataFrame([(x, y) for x in range(0, 300, 3) for y in range(0, 300, 3)], "x int, y int")
+    counted = near_point_counts(points)
+    assert len(counted.collect()) == 10_000
+    waiting, shuffled = [counted._jdf.queryExecution().executedPlan().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    # a disc of radius 20 has 41 runs
+    assert len(shuffled) == 2 and max(shuffled) < 4 * 10_000
+
+
 def test_a_feed_moves_customers_in_and_out(spark):
     fields = "trans_id long, cust_id long, total double, num_items long"
     tx = spark.createDataFrame([(1, 7, 700.0, 9), (2, 8, 700.0, 3), (3, 9, 700.0, 9), (4, None, 900.0, 9)], fields)

@@ -19,12 +19,14 @@ from math import isqrt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgrid.operators.proximity import STRIP, near_point_counts
+from tillgrid.operators.proximity import near_point_counts
 from tillgrid.operators.regions import smallest_linked
 
 RADIUS = 20
 #: A core needs one in so many of all points within the radius.
 CORE_SHARE = 1000
+#: How far along a row the nearest core is looked for at once.
+STRIP = 4096
 
 
 def _linked_cells(cores: DataFrame, radius: int, side: int) -> DataFrame:
@@ -54,7 +56,7 @@ def _nearest_cores(others: DataFrame, cores: DataFrame, radius: int, strip: int)
     strip_of = lambda x: F.floor(x / strip)
     nothing = F.lit(None).cast("long")
     # cores also stand in the strips that reach up to them
-    strips = F.array_distinct(F.array(*(strip_of(F.col("x") + side * radius) for side in (-1, 0, 1))))
+    strips = F.sequence(strip_of(F.col("x") - radius), strip_of(F.col("x") + radius))
     standing = cores.select(F.col("y").alias("line"), F.explode(strips).alias("strip"), F.col("x").alias("at"), F.col("x").alias("core"),
                             nothing.alias("x"), nothing.alias("y"), nothing.alias("dx"))
     asking = others.select("x", "y", F.inline(F.array(*(F.struct(F.lit(dy).alias("dy"), F.lit(dx).cast("long").alias("dx")) for dy, dx in reach))))
@@ -76,7 +78,7 @@ def density_clusters(points: DataFrame, radius: int = RADIUS, core_share: int =
     A cluster is named by its core with the smallest x and then y; both are NULL for noise. Rows without x or y
     are left out. Intermediate results are checkpointed.
     """
-    counted = near_point_counts(points, radius, strip).select(F.col("x").cast("long").alias("x"), F.col("y").cast("long").alias("y"), "population", "near_points")
+    counted = near_point_counts(points, radius).select(F.col("x").cast("long").alias("x"), F.col("y").cast("long").alias("y"), "population", "near_points")
     counted = counted.checkpoint()
     total = counted.agg(F.sum("population").alias("n")).first().n or 0
     counted = counted.select("x", "y", "population", (F.col("near_points") * core_share >= total).alias("is_core"))
