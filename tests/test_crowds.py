@@ -71,6 +71,21 @@ def test_crowded_positions_pick_their_nearest_from_lists(spark):
     assert len(got) == 400 * 8 and got == sorted(map(tuple, paired.select(order).collect()))
     # pairs would have to be shuffled and sorted for a window
     assert "Window" not in listed._jdf.queryExecution().executedPlan().toString()
+    # each position travels once to its tile and the tiles it borders on, not to every block around it
+    assert listed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("few", [0, 50, 10_000])
+def test_many_and_few_searching_positions_find_the_same(spark, monkeypatch, few):
+    points = crowds(7, 2000)  # with repeated points and missing coordinates
+    monkeypatch.setattr(neighbors, "FEW", few)
+    positions = {p for p in points if None not in p}
+    expected = set()
+    for x, y in positions:
+        others = sorted(((x - a) ** 2 + (y - b) ** 2, a, b) for a, b in positions if (a, b) != (x, y))
+        expected |= {(x, y, rank, a, b, math.sqrt(square)) for rank, (square, a, b) in enumerate(others[:8], 1)}
+    got = neighbors.nearest_positions(frame(spark, points)).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
 @pytest.mark.parametrize("grid,limit", [(Grid(10, 9, 5, 1, 0), 10), (Grid(10, 9, 5, 1, 0), 3), (DEFAULT_GRID, 100)])

nearest_positions: gather positions by tile, not once for every block around them

Symptom: nearest_positions shuffled 797 MB for 4 million points, far more than it reads, and late searches for a few lone positions moved the whole table again.
Evidence: The lists of all cells were copied to nine blocks each before a shuffle (242 and 160 MB in the first two searches), then joined to the searching positions; three more joins sorted out who was still searching.
Fix: Several cells form a tile, which gets its positions and those up to a cell around it in one shuffle; blocks are cut from its list there. Positions without an answer come out of the search itself, and up to 10,000 of them are sent to the others instead of shuffling both.
Effect: at 1 GB of input CPU 1262 -> 1031 s, shuffle 2.02 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 592 -> 168 MB; at 6 GB of input CPU 1704 -> 1373 s, shuffle 3.21 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 575 -> 302 MB; with hot keys, at 1 GB of input CPU 1004 -> 967 s, shuffle 2.02 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 592 -> 168 MB.

@@ -1,13 +1,14 @@
 """The nearest other positions of every position, however far away they are.
 
 Positions look for neighbours in their own cell of a square grid and the eight around
-it, once that block holds enough positions. Those whose k-th neighbour is nearer than
-the block's edge are done; the others look again with cells twice as wide. So crowded
-positions meet few others, and only lone ones, of which a cell holds few, search wide.
-
-While cells are small, a block's positions are kept as one list, in which each position
-of the middle cell picks its nearest. Pairs of positions are made only for wide cells,
-and only of those near enough to be sure of.
+it. Those whose k-th neighbour is nearer than the block's edge are done; the others look
+again with cells twice as wide. So crowded positions meet few others, and only lone ones,
+of which a cell holds few, search wide.
+
+While cells are small, several of them make a tile. A tile's positions and those up to a
+cell around it are brought together once, and each position picks its nearest from the
+list of its block. Pairs of positions are made only for wide cells or few positions, and
+only of those near enough to be sure of.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FIRST_SIDE = 3
-#: A block is searched once it holds so many times k positions; with fewer, the k-th is mostly too far away to be sure of.
-ENOUGH = 3
-#: The widest cells whose blocks are kept as lists, of at most (3 * 24) ** 2 positions.
+#: The side of tiles. Cells up to this wide are searched in lists, of at most (3 * 24) ** 2 positions.
 LIST_SIDE = 24
+#: So many positions at most are sent to every executor to meet the others there.
+FEW = 10_000
 
 
 def distinct_positions(points: DataFrame) -> DataFrame:
@@ -34,30 +35,62 @@ def _square(near_x: Column, near_y: Column) -> Column:
     return F.pow(near_x.cast("double") - F.col("x"), F.lit(2)) + F.pow(near_y.cast("double") - F.col("y"), F.lit(2))
 
 
+def _by_cells(tiles: DataFrame, axis: str, tile: str, side: int) -> DataFrame:
+    """Splits tiles along an axis: for each of their cells, what they hold up to a cell away and what they ask in the cell itself."""
+    width = LIST_SIDE // side * side
+    edges = F.transform(
+        F.sequence(F.col(tile) * width, F.col(tile) * width + width - side, F.lit(side).cast("long")),
+        lambda low: F.struct((low - side).alias("before"), low.alias("low"), (low + side).alias("high"), (low + 2 * side).alias("after")),
+    )
+    return tiles.select("*", F.inline(edges)).select(
+        *(name for name in tiles.columns if name not in ("held", "asking", tile)),
+        F.filter("held", lambda p: (p[axis] >= F.col("before")) & (p[axis] < F.col("after"))).alias("held"),
+        F.filter("asking", lambda p: (p[axis] >= F.col("low")) & (p[axis] < F.col("high"))).alias("asking"),
+    )
+
+
 def _nearest_in_lists(ready: DataFrame, others: DataFrame, around: Column, k: int, side: int) -> DataFrame:
-    """The ``k`` nearest of those positions of ``ready`` that have as many nearer than their block's edge."""
-    lists = others.groupBy("col", "row").agg(F.collect_list(F.struct("near_x", "near_y")).alias("held")).select("held", "col", "row", F.inline(around))
-    lists = lists.select("held", (F.col("col") + F.col("dx")).alias("col"), (F.col("row") + F.col("dy")).alias("row"))
-    blocks = lists.join(ready.select("col", "row").distinct(), ["col", "row"], "left_semi").groupBy("col", "row")
-    blocks = blocks.agg(F.flatten(F.collect_list("held")).alias("block")).where(F.size("block") >= ENOUGH * k)
-    apart = F.transform("block", lambda p: F.struct(_square(p.near_x, p.near_y).alias("square"), p.near_x.alias("near_x"), p.near_y.alias("near_y")))
-    sure = F.filter(apart, lambda p: (p.square > 0) & (p.square < (side + 1) ** 2))
-    nearest = ready.join(blocks, ["col", "row"]).select("x", "y", F.slice(F.sort_array(sure), 1, k).alias("nearest"))
-    ranked = nearest.where(F.size("nearest") == k).select("x", "y", F.posexplode("nearest").alias("before", "near"))
+    """The ``k`` nearest of those positions of ``ready`` that have as many nearer than their block's edge; the rest of ``ready`` without rank.
+
+    ``others`` has the positions of ``ready``, too, and each once.
+    """
+    tile = lambda cell: F.floor(cell / (LIST_SIDE // side))
+    place = lambda col, row: (tile(col).alias("tile_x"), tile(row).alias("tile_y"))
+    # a tile gets each position of its own cells and of the cells around it once
+    new = lambda cell, step: (step == -1) | (tile(cell + step) != tile(cell + step - 1))
+    col, row, dx, dy = map(F.col, ("col", "row", "dx", "dy"))
+    held = others.select("near_x", "near_y", "col", "row", F.inline(around)).where(new(col, dx) & new(row, dy))
+    held = held.select(*place(col + dx, row + dy), F.col("near_x").alias("x"), F.col("near_y").alias("y"), F.lit(False).alias("asks"))
+    members = held.unionByName(ready.select(*place(col, row), "x", "y", F.lit(True).alias("asks")))
+    tiles = members.groupBy("tile_x", "tile_y").agg(F.collect_list(F.struct("x", "y", "asks")).alias("members"))
+    tiles = tiles.select("tile_x", "tile_y", F.filter("members", lambda p: ~p.asks).alias("held"), F.filter("members", lambda p: p.asks).alias("asking"))
+
+    blocks = _by_cells(_by_cells(tiles, "y", "tile_y", side), "x", "tile_x", side)
+    searched = blocks.select("held", F.inline_outer("asking")).where("asks")
+    sure = searched.select("x", "y", F.filter("held", lambda p: _square(p.x, p.y) < (side + 1) ** 2).alias("sure"))
+    apart = F.transform("sure", lambda p: F.struct(_square(p.x, p.y).alias("square"), p.x.alias("near_x"), p.y.alias("near_y")))
+    # the nearest of all is the position itself
+    nearest = sure.select("x", "y", F.when(F.size("sure") > k, F.slice(F.sort_array(apart), 2, k)).alias("nearest"))
+    ranked = nearest.select("x", "y", F.posexplode_outer("nearest").alias("before", "near"))
     return ranked.select("x", "y", "near.near_x", "near.near_y", "near.square", (F.col("before") + 1).alias("rank"))
 
 
-def _nearest_in_pairs(ready: DataFrame, others: DataFrame, around: Column, k: int, side: int | None) -> DataFrame:
-    """As ``_nearest_in_lists``, by pairs of positions; without ``side``, blocks hold everything and all of ``ready`` are answered."""
+def _nearest_in_pairs(ready: DataFrame, others: DataFrame, around: Column, k: int, side: int | None, few: bool = False) -> DataFrame:
+    """As ``_nearest_in_lists``, by pairs of positions; without ``side``, blocks hold everything and all of ``ready`` are answered.
+
+    If ``ready`` is ``few``, they go to the others, which then stay where they are.
+    """
     searched = ready.select("x", "y", "col", "row", F.inline(around))
     searched = searched.select("x", "y", (F.col("col") + F.col("dx")).alias("col"), (F.col("row") + F.col("dy")).alias("row"))
+    searched = F.broadcast(searched) if few else searched
     met = searched.join(others, ["col", "row"]).where("x != near_x or y != near_y")
     met = met.select("x", "y", "near_x", "near_y", _square(F.col("near_x"), F.col("near_y")).alias("square"))
     nearest = Window.partitionBy("x", "y").orderBy("square", "near_x", "near_y")
     if side is None:
         return met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     ranked = met.where(F.col("square") < (side + 1) ** 2).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-    return ranked.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("x", "y"))).where(F.col("found") == k).drop("found")
+    ranked = ranked.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("x", "y"))).where(F.col("found") == k).drop("found")
+    return ready.select("x", "y").join(ranked, ["x", "y"], "left")
 
 
 def nearest_positions(points: DataFrame, k: int = 8, first_side: int = FIRST_SIDE) -> DataFrame:
@@ -70,18 +103,22 @@ def nearest_positions(points: DataFrame, k: int = 8, first_side: int = FIRST_SID
     bounds = positions.agg(F.min("x").alias("left"), F.max("x").alias("right"), F.min("y").alias("low"), F.max("y").alias("high")).first()
     extent = 0 if bounds.left is None else max(bounds.right - bounds.left, bounds.high - bounds.low)
     around = F.array(*(F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy")) for i in (-1, 0, 1) for j in (-1, 0, 1)))
-    pending, side, found = positions, first_side, []
+    pending, side, found, few = positions, first_side, [], False
     while True:
         cell = lambda name: F.floor(F.col(name).cast("long") / side)
         others = positions.select(F.col("x").alias("near_x"), F.col("y").alias("near_y"), cell("x").alias("col"), cell("y").alias("row"))
         ready = pending.select("x", "y", cell("x").alias("col"), cell("y").alias("row"))
         if side > extent:  # every block holds all positions
-            found.append(_nearest_in_pairs(ready, others, around, k, None).checkpoint())
+            found.append(_nearest_in_pairs(ready, others, around, k, None, few).checkpoint())
             break
-        search = _nearest_in_lists if side <= LIST_SIDE else _nearest_in_pairs
-        found.append(search(ready, others, around, k, side).checkpoint())
-        pending = pending.join(found[-1].where("rank = 1"), ["x", "y"], "left_anti").checkpoint()
-        if pending.isEmpty():
+        if few or side > LIST_SIDE:
+            found.append(_nearest_in_pairs(ready, others, around, k, side, few).checkpoint())
+        else:
+            found.append(_nearest_in_lists(ready, others, around, k, side).checkpoint())
+        pending = found[-1].where("rank is null").select("x", "y").checkpoint()
+        left = pending.count()
+        if left == 0:
             break
+        few = left <= FEW
         side *= 2
-    return reduce(DataFrame.unionByName, found).select("x", "y", "rank", "near_x", "near_y", F.sqrt("square").alias("distance"))
+    return reduce(DataFrame.unionByName, found).where("rank is not null").select("x", "y", "rank", "near_x", "near_y", F.sqrt("square").alias("distance"))
