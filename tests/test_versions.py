@@ -109,3 +109,17 @@ def test_versions_of_one_purchase(spark):
     found = history_jobs.history.purchase_versions(parse_purchase_lines(lines)).where("trans_id = 5")
     days = found.selectExpr("line_id", "day(valid_from)", "day(valid_to)")
     assert sorted(map(tuple, days.collect())) == [(1, 1, 3), (3, 3, 4), (4, 4, 4), (5, 4, 4), (6, 4, None)]
+
+
+def test_ids_with_many_and_few_lines_get_the_same_versions(spark, monkeypatch):
+    # made-up lines: ids 0 to 8 with 1 to 60 lines each, some without time of arrival, all sent twice, and lines without a purchase
+    sent = [(id_, n, None if n == 7 else dt.datetime(2026, 3, 1 + n % 20, n % 24, tzinfo=dt.timezone.utc)) for id_ in range(9) for n in range(1 + id_ * id_ * 59 // 64)]
+    lines = [(i, "f", at, f"{id_},1,{n % 3},3,text") for i, (id_, n, at) in enumerate(sent + sent)] + [(-1, "f", None, ",1,2,3,text"), (-2, "f", None, "")]
+    parsed = parse_purchase_lines(spark.createDataFrame(lines, "line_id bigint, source_file string, received_at timestamp, line string"))
+    versions = history_jobs.history.purchase_versions(parsed)
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan  # lines are brought together once
+    expected = rows(versions)
+    for most in (30, 0):
+        monkeypatch.setattr(history_jobs.history, "MANY_LINES", most)
+        assert rows(history_jobs.history.purchase_versions(parsed)) == expected

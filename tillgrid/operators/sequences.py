@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 
 def max_before(df: DataFrame, group: str, order: str, value: str, out: str, bits: int = 10,
-               then: tuple[str, ...] = ()) -> DataFrame:
+               then: tuple[str, ...] = (), whole: bool = False) -> DataFrame:
     """Adds ``out``: the largest ``value`` among rows of the same ``group`` with a smaller ``order``
     (NULL for a group's first row). ``order`` is an integer column; rows of a group that share it are
-    ordered by the columns ``then``, which leave no ties."""
+    ordered by the columns ``then``, which leave no ties. With ``whole``, no group is too large for one task,
+    and each is one window."""
     earlier = Window.unboundedPreceding, -1
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    bounds = None if whole else df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return df.withColumn(out, F.max(value).over(Window.partitionBy(group).orderBy(order, *then).rowsBetween(*earlier)))
     span = int(bounds.hi) - int(bounds.lo) + 1
