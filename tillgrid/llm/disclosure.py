op1_disclosure: leave texts where they are read, and count only words in question

Symptom: op1_disclosure shuffled 756 MB for 0.51 GB of documents.
Evidence: 566 MB were the texts of all 256,410 documents, moved to meet the disclosing terms of 634 of them; 158 MB were counts of every word, of which only those seen beside personal data are used.
Fix: Up to 100,000 disclosing terms of all documents together are sent to the texts; with more, texts are shuffled as before. Words that are not in question are left out before they are counted, if those in question are at most 500,000.
Effect: at 0.6 GB of input CPU 733 -> 768 s, shuffle 0.85 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 110 -> 102 MB; at 6 GB of input CPU 6261 -> 5336 s, shuffle 8.08 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 30.23 -> 30.23 GB, longest task 154 -> 147 s, peak JVM execution memory of a task 169 -> 134 MB; with hot keys, at 0.6 GB of input CPU 410 -> 377 s, shuffle 0.29 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 106 -> 102 MB.

@@ -52,6 +52,8 @@ REMOVE_AT = 0.95
 GENERALISE_AT = 0.85
 #: Disclosing terms that are sent to every executor; more are joined by a shuffle.
 BROADCAST_TERMS = 500_000
+#: Disclosing terms of all documents that are sent to every executor; with more, the documents are shuffled to theirs.
+BROADCAST_MATCHES = 100_000
 #: Matches whose positions are added up in one go.
 RUN = 64
 
@@ -155,10 +157,15 @@ def different_words(text: str = "text") -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))))
 
 
-def term_frequencies(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """term and term_documents; ``repeats`` has the number of rows, n, of documents with several."""
+def term_frequencies(documents: DataFrame, repeats: DataFrame, asked: DataFrame) -> DataFrame:
+    """term and term_documents of the terms ``asked`` for at least; ``repeats`` has the number of rows, n, of documents with several.
+
+    If few are asked for, the words of the documents are sorted out where they are read.
+    """
     rows = identified(documents).join(repeats, ["id", "text_hash"], "left")
     rows = rows.select((1 / F.coalesce("n", F.lit(1))).alias("share"), different_words().alias("term"))
+    if asked.count() <= BROADCAST_TERMS:
+        rows = rows.join(F.broadcast(asked), "term", "left_semi")
     return rows.groupBy("term").agg(F.sum("share").alias("term_documents"))
 
 
@@ -194,7 +201,7 @@ def disclosing_terms(documents: DataFrame) -> DataFrame:
     repeats = stored(repeats.where("n > 1"), job)
     total = documents.count() - (repeats.agg(F.sum(F.col("n") - 1)).first()[0] or 0)
     # counted before the join, so that no row per document and term passes through it
-    met = term_frequencies(documents, repeats)
+    met = term_frequencies(documents, repeats, pairs.select("term").distinct())
     given_term = F.least(F.lit(1.0), F.col("together") / F.col("term_documents"))
     information = -F.log(F.col("entity_documents") / F.lit(float(max(total, 1))))
     share = F.when(information > 0, 1 + F.log(given_term) / information)
@@ -210,7 +217,10 @@ def find_disclosures(documents: DataFrame) -> DataFrame:
     found = document_terms(documents, terms).groupBy("id", "text_hash").agg(
         F.collect_set(F.when(F.col("disclosure") >= REMOVE_AT, F.col("term"))).alias("removed"), F.collect_set("term").alias("terms")
     )
-    rows = identified(documents).join(stored(found, job).hint("shuffle_hash"), ["id", "text_hash"], "left")
+    found = stored(found, job)
+    matches = found.agg(F.sum(F.size("terms"))).first()[0] or 0
+    found = F.broadcast(found) if matches <= BROADCAST_MATCHES else found.hint("shuffle_hash")
+    rows = identified(documents).join(found, ["id", "text_hash"], "left")
     rows = with_entities(rows)
     any_term = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     none = F.array().cast("array<string>")
